@@ -143,19 +143,21 @@ def normalize_pages_direct(spark: SparkSession, root: str) -> DataFrame:
 # Entries of landed documents
 
 
-def stage_document_entries(spark: SparkSession, landed: DataFrame, folder: str) -> DataFrame:
-    """Parse landed documents once, reject the run on any invalid one, and stage
-    the entries of all documents as Parquet so later steps never re-parse JSON."""
-    scanned = documents.scan_documents(landed)
-    path = f"{folder}/scanned"
-    scanned.write.mode("overwrite").parquet(path)
-    scanned = spark.read.parquet(path)
-    documents.require_valid(scanned)
-    return scanned
-
-
-def document_tables(spark: SparkSession, staged: DataFrame, fields_holder: str = "items") -> dict[str, DataFrame]:
-    """The three tables from staged, validated documents (repeated files included)."""
+json_scan_documents = documents.scan_documents
+
+
+def json_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Validate every landed document: JSON object with an ``items`` array (or null)."""
+    scanned = json_scan_documents(read_landed(spark, root, ["doc_uid", "body"]))
+    return scanned.select("doc_uid", "valid", "reason", "n_items")
+
+
+def document_tables(spark: SparkSession, staged: DataFrame) -> dict[str, DataFrame]:
+    """The three tables from staged, validated documents (repeated files included).
+
+    ``staged`` is a Parquet-backed frame of scanned documents; each table reads
+    only the item fields it needs from those files.
+    """
     path = staged.inputFiles()
 
     def entries_for(fields: list[str]) -> DataFrame:
@@ -169,7 +171,7 @@ def document_tables(spark: SparkSession, staged: DataFrame, fields_holder: str =
             ),
             ["doc_uid", "landed_at", *fields],
         )
-        return explode_items(spark.read.schema(schema).parquet(*path), DOC_ORDER, fields_holder)
+        return explode_items(spark.read.schema(schema).parquet(*path), DOC_ORDER)
 
     return normalized_tables(entries_for, DOC_ORDER)
 
