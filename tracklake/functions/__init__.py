@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Y, Y-M or Y-M-D (four-digit year, one- or two-digit month and day), then
-# optionally 'T' or a space and anything else.
-DATE_TEXT = r"^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[T ].*)?$"
+# The date at the start of a text: Y, Y-M or Y-M-D (four-digit year, one- or
+# two-digit month and day), followed by the end of the text, 'T' or a space.
+DATE_HEAD = r"^(\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?)(?:[T ]|\z)"
+
+# Characters removed from both ends of a text before it is parsed.
+BLANKS = " \t\n\r\f\u000b"
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_SECOND = 1_000_000
@@ -24,7 +27,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_blanks(c: Column | str) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(BLANKS))
 
 
 def link_to_id(link: Column | str) -> Column:
@@ -36,25 +39,28 @@ def link_to_id(link: Column | str) -> Column:
     return F.substring_index(F.substring_index(_col(link), "/", -1), "?", 1)
 
 
+def date_head(text: Column | str) -> Column:
+    """The 'Y[-M[-D]]' part a date text starts with, or '' when it has none."""
+    return F.regexp_extract(strip_blanks(text), DATE_HEAD, 1)
+
+
 def parse_date_text(text: Column | str) -> Column:
     """Date written at the start of a text: '1999' -> 1999-01-01, '1999-7' -> 1999-07-01.
 
     Surrounding blanks are ignored and anything after 'T' or a space is
     dropped, so an ISO timestamp gives its calendar date as written, whatever
     its offset or the session time zone.  Dates that do not exist, year 0000,
-    eight bare digits, words and empty text give NULL.
+    eight bare digits, words and empty text give NULL.  One regular
+    expression is evaluated per value.
     """
-    t = strip_blanks(text)
-    year = F.regexp_extract(t, DATE_TEXT, 1)
-    month = F.regexp_extract(t, DATE_TEXT, 2)
-    day = F.regexp_extract(t, DATE_TEXT, 3)
+    parts = F.split(date_head(text), "-")
+    year = parts[0]
 
     def two(part: Column) -> Column:
-        return F.lpad(F.when(part == "", F.lit("1")).otherwise(part), 2, "0")
+        return F.lpad(F.coalesce(part, F.lit("1")), 2, "0")
 
-    iso = F.concat_ws("-", year, two(month), two(day))
-    ok = t.rlike(DATE_TEXT) & (year != "0000")
-    return F.when(ok, iso.try_cast("date"))
+    iso = F.concat_ws("-", year, two(F.get(parts, 1)), two(F.get(parts, 2)))
+    return F.when((year != "") & (year != "0000"), iso.try_cast("date"))
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -103,8 +109,7 @@ def items_document(items: Column | str) -> Column:
 
 def release_precision(text: Column | str) -> Column:
     """'missing', 'bad', 'year', 'month' or 'day' for a raw release text."""
-    head = F.regexp_extract(strip_blanks(text), r"^([^T ]*)", 1)
-    dashes = F.length(head) - F.length(F.regexp_replace(head, "-", ""))
+    dashes = F.size(F.split(date_head(text), "-")) - 1
     return (
         F.when(_col(text).isNull(), "missing")
         .when(parse_date_text(text).isNull(), "bad")

@@ -182,21 +182,16 @@ def fetch_and_land(spark: SparkSession, root: str, raw_root: str) -> tuple[DataF
     chosen = resolved.where("readable").join(complete.select("run_id"), "run_id")
     used = chosen.groupBy("run_id").agg(F.min("chosen_fetched_at").alias("fetched_at"))
     docs = assembled_runs(spark, root, chosen.select("run_id", "page_no", "page_uid"))
-    runs = (
-        complete.join(used, "run_id")
-        .join(docs, "run_id")
-        .select("run_id", "playlist_id", snapshot_name(F.col("fetched_at")).alias("snapshot"), "fetched_at", "items")
-    )
-    runs = workspace.materialize(runs)
-    documents.land_documents(runs, raw_root)
-    landed = runs.select(
+    runs = complete.join(used, "run_id").join(docs, "run_id").select(
         "run_id",
         "playlist_id",
-        "snapshot",
+        snapshot_name(F.col("fetched_at")).alias("snapshot"),
         "fetched_at",
         F.size("items").cast("bigint").alias("n_items"),
         F.to_json(F.col("items"), {"ignoreNullFields": "false"}).alias("items_json"),
     )
+    landed = workspace.materialize(runs)
+    documents.land_documents(landed, raw_root)
     return landed, failed
 
 

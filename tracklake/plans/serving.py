@@ -114,7 +114,7 @@ def written_tables(spark: SparkSession, serving: Serving, batch_id: str) -> set[
     done = set()
     for spec in model.SERVING_TABLES:
         try:
-            spark.read.json(_marker(serving, batch_id, spec.name)).limit(1).count()
+            spark.read.schema("batch_id string, table_name string").json(_marker(serving, batch_id, spec.name))
             done.add(spec.name)
         except AnalysisException:
             pass

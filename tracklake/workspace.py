@@ -39,9 +39,16 @@ def new_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage (a lost executor never recomputes upstream stages),
+    runs the upstream plan exactly once (an eager ``checkpoint()`` computes it
+    twice: once to count, once to save), and gives later plans true sizes.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, "staged")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def join_bounded(
