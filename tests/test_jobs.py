@@ -267,3 +267,30 @@ def test_create_serving_tables_is_idempotent(spark, root):
     n = srv.table(spark, "song").count()
     serving.open_serving(spark, folder, ns, seed)
     assert srv.table(spark, "song").count() == n == seed["song"].count()
+
+
+def test_popularity_model_scores_every_song_and_generalizes(spark, sf):
+    from tracklake.plans import popularity
+
+    scored = popularity.popularity_model(spark, sf)
+    rows = scored.collect()
+    songs = {
+        r[0]
+        for r in duck(sf)
+        .execute(
+            "SELECT DISTINCT i.track.id FROM (SELECT unnest(items) AS i FROM playlist_pages) "
+            "WHERE i.track.id IS NOT NULL AND i.track.popularity IS NOT NULL"
+        )
+        .fetchall()
+    }
+    assert {r.song_id for r in rows} == songs
+    train = [r for r in rows if r.split == "train"]
+    test = [r for r in rows if r.split == "test"]
+    assert train and test
+    mean = sum(r.popularity for r in train) / len(train)
+
+    def rmse(part, pred):
+        return math.sqrt(sum((r.popularity - pred(r)) ** 2 for r in part) / len(part))
+
+    # Held-out error is no worse than always predicting the training mean.
+    assert rmse(test, lambda r: r.prediction) <= 1.02 * rmse(test, lambda r: mean)
