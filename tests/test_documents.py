@@ -100,3 +100,13 @@ def test_malformed_bodies(spark):
         (False, "items_not_array", None),
         (False, "unparseable", None),
     ]
+
+
+def test_missing_items_column_is_named(spark):
+    import pytest
+
+    from tracklake.operators.entries import explode_items
+
+    df = spark.createDataFrame([(1,)], "doc_uid bigint")
+    with pytest.raises(ValueError, match="items"):
+        explode_items(df, ["doc_uid"])

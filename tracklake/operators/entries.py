@@ -17,8 +17,18 @@ from pyspark.sql import functions as F
 from tracklake.functions import first_artist_id, parse_date_text
 
 
+def require_columns(df: DataFrame, names: list[str]) -> DataFrame:
+    """``df`` unchanged, or ``ValueError`` naming the missing top-level columns
+    (case-sensitive), raised while the plan is built, before any job runs."""
+    missing = [n for n in names if n not in df.columns]
+    if missing:
+        raise ValueError(f"DataFrame missing required columns: {missing}")
+    return df
+
+
 def explode_items(df: DataFrame, keep: list[str], items: str = "items") -> DataFrame:
     """One row per element of ``items``; NULL or empty arrays give no rows."""
+    require_columns(df, [*keep, items])
     return df.select(*keep, F.posexplode(items).alias("pos", "item"))
 
 
