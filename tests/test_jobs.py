@@ -294,3 +294,31 @@ def test_popularity_model_scores_every_song_and_generalizes(spark, sf):
 
     # Held-out error is no worse than always predicting the training mean.
     assert rmse(test, lambda r: r.prediction) <= 1.02 * rmse(test, lambda r: mean)
+
+
+def test_similar_sets_exact_with_a_hot_member(spark):
+    import random
+
+    from tracklake.plans.overlap import similar_sets
+
+    # Made-up sets: song "hot" is in every set, the rest drawn from a skewed pool.
+    rng = random.Random(11)
+    pool = [f"s{i:03d}" for i in range(120)]
+    weights = [1.0 / (i + 1) for i in range(len(pool))]
+    sets = {}
+    for p in range(80):
+        size = rng.choice([1, 2, 3, 5, 8, 13, 30])
+        sets[f"p{p:02d}"] = set(rng.choices(pool, weights, k=size)) | {"hot"}
+    rows = [(p, s) for p, members in sets.items() for s in members]
+    df = spark.createDataFrame(rows, "playlist_id string, song_id string")
+    got = {(r.playlist_a, r.playlist_b): (r.n_shared, round(r.jaccard, 12)) for r in similar_sets(df).collect()}
+    want = {}
+    names = sorted(sets)
+    for i, a in enumerate(names):
+        for b in names[i + 1 :]:
+            n = len(sets[a] & sets[b])
+            j = n / len(sets[a] | sets[b])
+            if n >= 3 and j >= 0.1:
+                want[(a, b)] = (n, round(j, 12))
+    assert got == want
+    assert want
