@@ -322,3 +322,36 @@ def test_similar_sets_exact_with_a_hot_member(spark):
                 want[(a, b)] = (n, round(j, 12))
     assert got == want
     assert want
+
+
+def test_popularity_versions_across_day_boundaries(spark):
+    import datetime as dt
+    import random
+
+    from tracklake.plans.reports import popularity_versions
+
+    # Made-up observations: one hot song seen 600 times over 40 days, two quiet ones,
+    # popularity drifting slowly so runs of equal values cross midnight.
+    rng = random.Random(5)
+    rows = []
+    start = dt.datetime(2024, 1, 1)
+    for song, n in (("hot", 600), ("a", 7), ("b", 1)):
+        pop = 50
+        for i in range(n):
+            if rng.random() < 0.2:
+                pop += rng.choice([-1, 1])
+            t = start + dt.timedelta(hours=rng.randrange(24 * 40))
+            rows.append((song, pop, t, rng.randrange(3), rng.randrange(4)))
+    # Ties on fetched_at are broken by page_uid then pos; drop exact key duplicates.
+    rows = list({(s, t, u, p): (s, pop, t, u, p) for s, pop, t, u, p in rows}.values())
+    df = spark.createDataFrame(rows, "song_id string, popularity bigint, fetched_at timestamp, page_uid bigint, pos int")
+    got = sorted(tuple(r) for r in popularity_versions(df).collect())
+
+    want = []
+    for song in ("hot", "a", "b"):
+        obs = sorted((r for r in rows if r[0] == song), key=lambda r: (r[2], r[3], r[4]))
+        starts = [o for i, o in enumerate(obs) if i == 0 or obs[i - 1][1] != o[1]]
+        for v, o in enumerate(starts, start=1):
+            nxt = starts[v][2] if v < len(starts) else None
+            want.append((song, v, o[1], o[2], nxt, nxt is None))
+    assert got == sorted(want)

@@ -34,9 +34,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         jumped = spread.join(parent, "component", "left").select(
             "id", F.least(F.col("component"), F.coalesce(F.col("grand"), F.col("component"))).alias("component")
         )
-        jumped = workspace.materialize(jumped)
-        changed = jumped.join(labels.withColumnRenamed("component", "old"), "id").where("component <> old").limit(1).count()
-        labels = jumped
-        if changed == 0:
+        # The round's labels and whether each one moved are written together.
+        flagged = jumped.join(labels.withColumnRenamed("component", "old"), "id").select(
+            "id", "component", (F.col("component") != F.col("old")).alias("moved")
+        )
+        flagged = workspace.materialize(flagged)
+        labels = flagged.select("id", "component")
+        if flagged.where("moved").limit(1).count() == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")

@@ -78,27 +78,65 @@ def song_popularity_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def song_popularity_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Versioned popularity history: one version per run of equal consecutive
-    observations, with validity intervals (type-2 slowly changing dimension)."""
-    obs = popularity_observations(spark, root)
-    order = Window.partitionBy("song_id").orderBy("fetched_at", "page_uid", "pos")
-    flagged = obs.withColumn(
-        "starts",
-        F.coalesce(F.lag("popularity").over(order) != F.col("popularity"), F.lit(True)).cast("int"),
-    ).withColumn("version", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    starts = flagged.where("starts = 1").select("song_id", "version", "popularity", F.col("fetched_at").alias("valid_from"))
-    nxt = Window.partitionBy("song_id").orderBy("version")
-    return starts.select(
+def popularity_versions(obs: DataFrame) -> DataFrame:
+    """Type-2 versions of each song's popularity from observations
+    (song_id, popularity, fetched_at, page_uid, pos).
+
+    Consecutive observations (ordered by fetched_at, page_uid, pos) with equal
+    popularity form one version.  No window ever spans all observations of a
+    song: windows run per (song, UTC day) bucket, and the day boundaries are
+    stitched through per-song windows over one summary row per day.  A song
+    observed in a large share of all entries is thereby split across its
+    days instead of being sorted in one task.
+    """
+    key = ["fetched_at", "page_uid", "pos"]
+    obs = obs.withColumn("day", utc_date(F.col("fetched_at")))
+    bucket = ["song_id", "day"]
+
+    # Popularity at each end of every bucket, and the last one of the bucket before.
+    ends = obs.groupBy(*bucket).agg(
+        F.min(F.struct(*key, "popularity")).alias("first"), F.max(F.struct(*key, "popularity")).alias("last")
+    )
+    by_day = Window.partitionBy("song_id").orderBy("day")
+    ends = ends.select(*bucket, F.lag(F.col("last.popularity")).over(by_day).alias("before"))
+
+    # A version starts where popularity differs from the observation before it.
+    in_bucket = Window.partitionBy(*bucket).orderBy(*key)
+    prev = F.coalesce(F.lag("popularity").over(in_bucket), F.col("before"))
+    starts = (
+        obs.join(ends, bucket)
+        .withColumn("starts", prev.isNull() | (prev != F.col("popularity")))
+        .where("starts")
+        .select(*bucket, *key, "popularity")
+    )
+    starts = workspace.materialize(starts)
+
+    # Number the starts and link each to the next one, again bucket by bucket.
+    per_day = starts.groupBy(*bucket).agg(
+        F.count(F.lit(1)).alias("n_starts"), F.min(F.struct(*key)).alias("first_start")
+    )
+    per_day = per_day.select(
+        *bucket,
+        F.coalesce(F.sum("n_starts").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
+        F.lead(F.col("first_start.fetched_at")).over(by_day).alias("next_day_start"),
+    )
+    nxt = F.lead("fetched_at").over(in_bucket)
+    return starts.join(per_day, bucket).select(
         "song_id",
-        "version",
+        (F.col("offset") + F.row_number().over(in_bucket)).cast("int").alias("version"),
         "popularity",
-        "valid_from",
-        F.lead("valid_from").over(nxt).alias("valid_to"),
-        F.lead("version").over(nxt).isNull().alias("is_current"),
+        F.col("fetched_at").alias("valid_from"),
+        F.coalesce(nxt, F.col("next_day_start")).alias("valid_to"),
+        (nxt.isNull() & F.col("next_day_start").isNull()).alias("is_current"),
     )
 
 
+def song_popularity_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Versioned popularity history: one version per run of equal consecutive
+    observations, with validity intervals (type-2 slowly changing dimension)."""
+    return popularity_versions(popularity_observations(spark, root))
+
+
 def approx_distinct_songs_per_playlist(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct songs each playlist ever held, with its exact page-row count."""
     pages = read_pages(spark, root, ["playlist_id", "items.track.id"])

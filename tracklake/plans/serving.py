@@ -39,14 +39,13 @@ class Serving:
 
 
 def open_serving(spark: SparkSession, folder: str, namespace: str, seed: dict[str, DataFrame] | None = None) -> Serving:
-    """Create the serving tables if absent; ``seed`` bootstraps empty tables with rows
-    already loaded elsewhere (for example by an earlier system)."""
-    store.create_serving_tables(spark, namespace, f"{folder}/tables")
+    """Create the serving tables if absent; ``seed`` bootstraps the tables this call
+    creates with rows already loaded elsewhere (for example by an earlier system)."""
+    created = store.create_serving_tables(spark, namespace, f"{folder}/tables")
     s = Serving(namespace, folder)
     if seed:
-        for spec in model.SERVING_TABLES:
-            if s.table(spark, spec.name).limit(1).count() == 0:
-                store.append(seed[spec.name], namespace, spec.name)
+        for name in created:
+            store.append(seed[name], namespace, name)
     return s
 
 
@@ -145,12 +144,25 @@ def load(
         bad = report(decided).where("outcome = 'rejected'").limit(1).collect()
         if bad:
             raise ValueError(f"batch {batch_id} breaks {bad[0]['reason']} on {bad[0]['table_name']} {bad[0]['row_key']}")
+    rejected = [
+        df.where("outcome = 'rejected'").select(
+            F.lit(name).alias("table_name"),
+            F.col(model.TABLES_BY_NAME[name].key).alias("row_key"),
+            F.to_json(F.struct(*model.TABLES_BY_NAME[name].column_names)).alias("row"),
+            "reason",
+        )
+        for name, df in decided.items()
+    ]
+    quarantine = rejected[0]
+    for part in rejected[1:]:
+        quarantine = quarantine.unionByName(part)
+    quarantine.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id", "table_name").parquet(
+        f"{serving.folder}/quarantine"
+    )
     for spec in model.SERVING_TABLES:
         if spec.name not in decided:
             continue
-        rows = decided[spec.name]
-        rows.where("outcome = 'rejected'").write.mode("append").parquet(f"{serving.folder}/quarantine/{spec.name}")
-        store.append(rows.where("outcome = 'loaded'"), serving.namespace, spec.name)
+        store.append(decided[spec.name].where("outcome = 'loaded'"), serving.namespace, spec.name)
         spark.createDataFrame([(batch_id, spec.name)], "batch_id string, table_name string").write.mode(
             "overwrite"
         ).json(_marker(serving, batch_id, spec.name))

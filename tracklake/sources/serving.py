@@ -18,9 +18,13 @@ from pyspark.sql import functions as F
 from tracklake import model
 
 
-def create_serving_tables(spark: SparkSession, namespace: str, location: str) -> None:
-    """Create the namespace and the three tables where absent; existing rows stay."""
+def create_serving_tables(spark: SparkSession, namespace: str, location: str) -> list[str]:
+    """Create the namespace and the three tables where absent; existing rows stay.
+
+    Returns the names of the tables this call created.
+    """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
+    created = [s.name for s in model.SERVING_TABLES if not spark.catalog.tableExists(f"{namespace}.{s.name}")]
     for spec in model.SERVING_TABLES:
         cols = ", ".join(
             f"{c.name} {c.ddl_type}{' NOT NULL' if c.name in spec.not_null else ''}" for c in spec.columns
@@ -29,6 +33,7 @@ def create_serving_tables(spark: SparkSession, namespace: str, location: str) ->
             f"CREATE TABLE IF NOT EXISTS {namespace}.{spec.name} ({cols}) USING parquet "
             f"LOCATION '{location}/{spec.name}'"
         )
+    return created
 
 
 def describe_serving_tables(spark: SparkSession, namespace: str) -> DataFrame:
