@@ -86,12 +86,16 @@ def tagged_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    """Write each table as Parquet under ``folder``, replacing earlier output."""
-    paths = {}
-    for spec in model.SERVING_TABLES:
-        path = f"{folder}/{spec.name}s"
-        tables[spec.name].write.mode("overwrite").parquet(path)
-        paths[spec.name] = path
+    """Write each table as Parquet under ``folder``, replacing earlier output.
+
+    The three writes are independent and run as concurrent jobs.
+    """
+    paths = {spec.name: f"{folder}/{spec.name}s" for spec in model.SERVING_TABLES}
+
+    def writer(name: str):
+        return lambda: tables[name].write.mode("overwrite").parquet(paths[name])
+
+    workspace.run_together(*[writer(name) for name in paths])
     return paths
 
 

@@ -44,8 +44,7 @@ def open_serving(spark: SparkSession, folder: str, namespace: str, seed: dict[st
     created = store.create_serving_tables(spark, namespace, f"{folder}/tables")
     s = Serving(namespace, folder)
     if seed:
-        for name in created:
-            store.append(seed[name], namespace, name)
+        workspace.run_together(*[(lambda n=name: store.append(seed[n], namespace, n)) for name in created])
     return s
 
 
@@ -53,6 +52,41 @@ def known_seed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {spec.name: read_known(spark, root, spec.name) for spec in model.SERVING_TABLES}
 
 
+def _decide_table(
+    spark: SparkSession,
+    spec: model.TableSpec,
+    rows: DataFrame,
+    serving: Serving,
+    decided: dict[str, DataFrame],
+    skip_known: bool,
+) -> DataFrame:
+    key, name = spec.key, spec.name_column
+    rows = rows.join(store.keys_of(serving.table(spark, spec.name), key, "_loaded"), key, "left")
+    reason = F.when(F.col(key).isNull(), "null_key")
+    if not skip_known:
+        reason = reason.when(F.col("_loaded"), "already_loaded")
+    reason = reason.when(F.col(name).isNull() & F.col("_loaded").isNull(), "null_name")
+    for column, parent in spec.references:
+        pkey = model.TABLES_BY_NAME[parent].key
+        parents = serving.table(spark, parent).select(pkey)
+        if parent in decided:
+            parents = parents.unionByName(decided[parent].where("outcome = 'loaded'").select(pkey))
+        flag = f"_has_{column}"
+        rows = rows.join(store.keys_of(parents.withColumnRenamed(pkey, column), column, flag), column, "left")
+        reason = reason.when(
+            F.col(column).isNotNull() & F.col(flag).isNull() & F.col("_loaded").isNull(), f"missing_{parent}"
+        )
+    outcome = F.when(F.col("_reason").isNotNull(), "rejected")
+    if skip_known:
+        outcome = outcome.when(F.col("_loaded"), "skipped")
+    outcome = outcome.otherwise("loaded")
+    rows = rows.withColumn("_reason", reason).withColumn("outcome", outcome)
+    rows = rows.select(
+        *spec.column_names, "outcome", F.when(F.col("outcome") == "rejected", F.col("_reason")).alias("reason")
+    )
+    return workspace.materialize(rows)
+
+
 def decide(
     spark: SparkSession,
     batch: dict[str, DataFrame],
@@ -60,35 +94,22 @@ def decide(
     tables: list[str],
     skip_known: bool = False,
 ) -> dict[str, DataFrame]:
-    """Outcome and reason of every batch row of ``tables``, parents first."""
+    """Outcome and reason of every batch row of ``tables``.
+
+    Tables without references (artists, albums) are decided together; a
+    table with references is decided after its parents, against the serving
+    parents plus the parent rows this batch loads.
+    """
     decided: dict[str, DataFrame] = {}
-    for spec in model.SERVING_TABLES:
-        if spec.name not in tables:
-            continue
-        key, name = spec.key, spec.name_column
-        rows = batch[spec.name].join(
-            store.keys_of(serving.table(spark, spec.name), key, "_loaded"), key, "left"
-        )
-        loaded_name = "skipped" if skip_known else "already_loaded"
-        reason = F.when(F.col(key).isNull(), "null_key")
-        if not skip_known:
-            reason = reason.when(F.col("_loaded"), "already_loaded")
-        reason = reason.when(F.col(name).isNull() & F.col("_loaded").isNull(), "null_name")
-        for column, parent in spec.references:
-            pkey = model.TABLES_BY_NAME[parent].key
-            parents = serving.table(spark, parent).select(pkey)
-            if parent in decided:
-                parents = parents.unionByName(decided[parent].where("outcome = 'loaded'").select(pkey))
-            flag = f"_has_{column}"
-            rows = rows.join(store.keys_of(parents.withColumnRenamed(pkey, column), column, flag), column, "left")
-            reason = reason.when(F.col(column).isNotNull() & F.col(flag).isNull() & F.col("_loaded").isNull(), f"missing_{parent}")
-        outcome = F.when(F.col("_reason").isNotNull(), "rejected")
-        if skip_known:
-            outcome = outcome.when(F.col("_loaded"), loaded_name)
-        outcome = outcome.otherwise("loaded")
-        rows = rows.withColumn("_reason", reason).withColumn("outcome", outcome)
-        rows = rows.select(*spec.column_names, "outcome", F.when(F.col("outcome") == "rejected", F.col("_reason")).alias("reason"))
-        decided[spec.name] = workspace.materialize(rows)
+    specs = [s for s in model.SERVING_TABLES if s.name in tables]
+    roots = [s for s in specs if not s.references]
+    results = workspace.run_together(
+        *[(lambda s=s: _decide_table(spark, s, batch[s.name], serving, decided, skip_known)) for s in roots]
+    )
+    decided.update({s.name: r for s, r in zip(roots, results)})
+    for spec in specs:
+        if spec.references:
+            decided[spec.name] = _decide_table(spark, spec, batch[spec.name], serving, decided, skip_known)
     return decided
 
 

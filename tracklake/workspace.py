@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,3 +70,17 @@ def join_bounded(
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
+
+
+def run_together(*actions: Callable[[], object]) -> list[object]:
+    """Run independent Spark actions as concurrent jobs and return their results.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    small independent writes share the executors instead of queueing.  The
+    first failure is raised after all actions have finished.
+    """
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+    return [f.result() for f in futures]
