@@ -43,7 +43,7 @@ def _tables(spark, bodies):
     landed = spark.createDataFrame([(i, f"raw/{i}.json", ts, b) for i, b in enumerate(bodies)], LANDED)
     folder = workspace.new_folder(spark, "test_docs")
     scan_documents(landed).where("valid").write.parquet(folder)
-    return normalize.document_tables(spark, spark.read.parquet(folder))
+    return normalize.document_tables(spark, folder)
 
 
 def test_edge_document_tables(spark):

@@ -42,11 +42,6 @@ def explode_credits(entries: DataFrame, keep: list[str], outer: bool = False) ->
     return entries.select(*keep, gen(F.col("item.track.artists")).alias("artist_pos", "artist"))
 
 
-def newest_rank(*cols: Column | str) -> Column:
-    """A sortable struct: the greatest value marks the preferred entry."""
-    return F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])
-
-
 def song_columns() -> list[Column]:
     """The songs table columns of an entry."""
     t = F.col("item.track")

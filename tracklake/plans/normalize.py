@@ -156,26 +156,24 @@ def json_scan(spark: SparkSession, root: str) -> DataFrame:
     return scanned.select("doc_uid", "valid", "reason", "n_items")
 
 
-def document_tables(spark: SparkSession, staged: DataFrame) -> dict[str, DataFrame]:
-    """The three tables from staged, validated documents (repeated files included).
+def document_tables(spark: SparkSession, scanned_path: str) -> dict[str, DataFrame]:
+    """The three tables from scanned documents staged as Parquet at ``scanned_path``
+    (repeated files included).
 
-    ``staged`` is a Parquet-backed frame of scanned documents; each table reads
-    only the item fields it needs from those files.
+    Invalid documents carry NULL items and so contribute no entries.  Each
+    table reads only the item fields it needs from the staged files.
     """
-    path = staged.inputFiles()
+    staged = model.T.StructType(
+        [
+            model.T.StructField("doc_uid", model.T.LongType()),
+            model.T.StructField("landed_at", model.T.TimestampType()),
+            model.T.StructField("items", model.ITEMS),
+        ]
+    )
 
     def entries_for(fields: list[str]) -> DataFrame:
-        schema = model.pruned(
-            model.T.StructType(
-                [
-                    model.T.StructField("doc_uid", model.T.LongType()),
-                    model.T.StructField("landed_at", model.T.TimestampType()),
-                    model.T.StructField("items", model.ITEMS),
-                ]
-            ),
-            ["doc_uid", "landed_at", *fields],
-        )
-        return explode_items(spark.read.schema(schema).parquet(*path), DOC_ORDER)
+        schema = model.pruned(staged, ["doc_uid", "landed_at", *fields])
+        return explode_items(spark.read.schema(schema).parquet(scanned_path), DOC_ORDER)
 
     return normalized_tables(entries_for, DOC_ORDER)
 
@@ -190,10 +188,8 @@ def normalize_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """
     folder = workspace.new_folder(spark, "normalize_snapshots")
     scanned = documents.scan_documents(read_landed(spark, root))
-    staged_path = f"{folder}/scanned"
-    scanned.where("valid").write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    paths = write_tables(document_tables(spark, staged), f"{folder}/tables")
+    scanned.where("valid").write.mode("overwrite").parquet(f"{folder}/scanned")
+    paths = write_tables(document_tables(spark, f"{folder}/scanned"), f"{folder}/tables")
     return tagged_keys(read_tables(spark, paths))
 
 

@@ -23,7 +23,9 @@ from pyspark.sql.utils import AnalysisException
 
 from tracklake import model, workspace
 from tracklake.plans import normalize
+from tracklake.plans.runs import fetch_and_land
 from tracklake.sources import serving as store
+from tracklake.sources.documents import read_raw_layer, require_valid
 from tracklake.sources.tables import read_known, read_landed
 
 
@@ -217,8 +219,7 @@ def _landed_batch(spark: SparkSession, root: str, folder: str) -> dict[str, Data
     """The normalized tables of the valid landed documents, written under ``folder``."""
     scanned = normalize.json_scan_documents(read_landed(spark, root))
     scanned.where("valid").write.parquet(f"{folder}/scanned")
-    staged = spark.read.parquet(f"{folder}/scanned")
-    paths = normalize.write_tables(normalize.document_tables(spark, staged), f"{folder}/batch")
+    paths = normalize.write_tables(normalize.document_tables(spark, f"{folder}/scanned"), f"{folder}/batch")
     return normalize.read_tables(spark, paths)
 
 
@@ -299,8 +300,6 @@ def playlist_etl_run(spark: SparkSession, root: str) -> DataFrame:
     Each stage starts only after the previous one wrote its output.  Rejected
     rows go to quarantine.  Returns the final serving state.
     """
-    from tracklake.plans.runs import fetch_and_land
-    from tracklake.sources.documents import read_raw_layer
 
     folder = workspace.new_folder(spark, "etl")
     raw = f"{folder}/raw"
@@ -312,10 +311,8 @@ def playlist_etl_run(spark: SparkSession, root: str) -> DataFrame:
     scanned = normalize.json_scan_documents(landed)
     scanned.write.parquet(f"{folder}/scanned")
     scanned = spark.read.parquet(f"{folder}/scanned")
-    from tracklake.sources.documents import require_valid
-
     require_valid(scanned)
-    paths = normalize.write_tables(normalize.document_tables(spark, scanned), f"{folder}/processed")
+    paths = normalize.write_tables(normalize.document_tables(spark, f"{folder}/scanned"), f"{folder}/processed")
     batch = normalize.read_tables(spark, paths)
     known = known_seed(spark, root)
     serving = open_serving(spark, folder, _namespace(folder), known)
@@ -359,8 +356,7 @@ def normalize_increment(spark: SparkSession, landed: DataFrame, state: str, upto
     version = f"{state}/versions/{seq}"
     normalize.json_scan_documents(batch).write.mode("overwrite").parquet(f"{version}/scanned")
     scanned = spark.read.parquet(f"{version}/scanned")
-    staged = scanned.where("valid")
-    new = normalize.document_tables(spark, staged)
+    new = normalize.document_tables(spark, f"{version}/scanned")
     merged = {}
     for spec in model.SERVING_TABLES:
         if last is None:
