@@ -324,15 +324,19 @@ def playlist_etl_run(spark: SparkSession, root: str) -> DataFrame:
 # Incremental normalizing
 
 
+# One committed increment: its number, the last (landed_at, doc_uid) it covered, its tables.
+COMMIT = "seq long, mark_at timestamp, mark_uid bigint, version string"
+
+
 def _commits(spark: SparkSession, state: str) -> DataFrame | None:
     try:
-        return spark.read.schema("seq long, mark timestamp, version string").json(f"{state}/commits/*")
+        return spark.read.schema(COMMIT).json(f"{state}/commits/*")
     except AnalysisException:
         return None
 
 
 def last_commit(spark: SparkSession, state: str):
-    """(seq, landed_at mark, table version folder) of the last successful batch, or None."""
+    """(seq, mark_at, mark_uid, version) of the last successful batch, or None."""
     commits = _commits(spark, state)
     if commits is None:
         return None
@@ -349,7 +353,13 @@ def normalize_increment(spark: SparkSession, landed: DataFrame, state: str, upto
     batch never duplicates a key.  Returns the version folder.
     """
     last = last_commit(spark, state)
-    batch = landed if last is None else landed.where(F.col("landed_at") > F.lit(last["mark"]))
+    if last is None or last["mark_at"] is None:
+        batch = landed
+    else:
+        after = (F.col("landed_at") > F.lit(last["mark_at"])) | (
+            (F.col("landed_at") == F.lit(last["mark_at"])) & (F.col("doc_uid") > F.lit(last["mark_uid"]))
+        )
+        batch = landed.where(after)
     if upto is not None:
         batch = batch.where(F.col("landed_at") <= F.lit(upto))
     seq = 0 if last is None else last["seq"] + 1
@@ -367,10 +377,10 @@ def normalize_increment(spark: SparkSession, landed: DataFrame, state: str, upto
             merged[spec.name] = kept.unionByName(new[spec.name])
     normalize.write_tables(merged, version)
     if commit:
-        mark = scanned.agg(F.max("landed_at")).first()[0]
-        if mark is None and last is not None:
-            mark = last["mark"]
-        spark.createDataFrame([(seq, mark, version)], "seq long, mark timestamp, version string").write.json(
+        mark = scanned.agg(F.max(F.struct("landed_at", "doc_uid")).alias("m")).first()["m"]
+        if mark is None:
+            mark = (last["mark_at"], last["mark_uid"]) if last is not None else (None, None)
+        spark.createDataFrame([(seq, mark[0], mark[1], version)], COMMIT).write.json(
             f"{state}/commits/{seq}"
         )
     return version
