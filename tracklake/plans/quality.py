@@ -205,3 +205,44 @@ def link_resolution(spark: SparkSession, root: str) -> DataFrame:
     return per.join(fetched, "playlist_id", "left").select(
         "playlist_id", "n_links", "n_requests", "first_requested_at", F.coalesce("fetched", F.lit(False)).alias("fetched")
     )
+
+
+def serving_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Health of the serving tables: violations of every key, not-null and
+    reference rule, one row per (table, rule), zero included.
+
+    Rules: 'null_key', 'duplicate_key' (rows whose key occurs more than once),
+    'null_name', and for songs 'missing_album' / 'missing_artist' (non-NULL
+    references absent from the parent table).  Each rule is one aggregate or
+    one anti join over the tables.
+    """
+    parts = []
+    tables = {spec.name: read_known(spark, root, spec.name) for spec in model.SERVING_TABLES}
+    for spec in model.SERVING_TABLES:
+        df = tables[spec.name]
+        key, name = F.col(spec.key), F.col(spec.name_column)
+        dup = df.where(key.isNotNull()).groupBy(spec.key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        counts = df.agg(
+            F.count_if(key.isNull()).cast("bigint").alias("null_key"),
+            F.count_if(name.isNull()).cast("bigint").alias("null_name"),
+        )
+        rows = [
+            counts.select(F.lit(spec.name).alias("table_name"), F.lit("null_key").alias("rule"), F.col("null_key").alias("n")),
+            dup.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n")).select(
+                F.lit(spec.name).alias("table_name"), F.lit("duplicate_key").alias("rule"), "n"
+            ),
+            counts.select(F.lit(spec.name).alias("table_name"), F.lit("null_name").alias("rule"), F.col("null_name").alias("n")),
+        ]
+        for column, parent in spec.references:
+            pkey = model.TABLES_BY_NAME[parent].key
+            missing = foreign_key_violations(df.select(column), column, tables[parent], pkey)
+            rows.append(
+                missing.agg(F.count(F.lit(1)).alias("n")).select(
+                    F.lit(spec.name).alias("table_name"), F.lit(f"missing_{parent}").alias("rule"), "n"
+                )
+            )
+        parts.extend(rows)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
