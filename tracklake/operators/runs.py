@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake import workspace
-from tracklake.operators.dedup import keep_newest
 from tracklake.operators.entries import explode_items
 from tracklake.sources.tables import read_pages
 
@@ -61,7 +60,9 @@ def resolve_pages(copies: DataFrame) -> DataFrame:
         F.col("next").alias("next"),
         F.col("fetched_at").alias("fetched_at"),
     )
-    return copies.groupBy("run_id", "page_no").agg(
+    # One exchange: hash-partitioned by run, the copies of a page meet in one
+    # task and every run-level step after this needs no further shuffle.
+    return copies.repartition("run_id").groupBy("run_id", "page_no").agg(
         F.max("playlist_id").alias("playlist_id"),
         F.min(choice).alias("c"),
         F.count(F.lit(1)).alias("copies"),
@@ -84,36 +85,33 @@ def resolve_pages(copies: DataFrame) -> DataFrame:
 
 def run_audit(resolved: DataFrame) -> DataFrame:
     """One row per run: expected pages, missing or unreadable pages, retried rows,
-    broken next links, completeness, first fetch time and item count."""
-    runs = resolved.groupBy("run_id").agg(
-        F.max("playlist_id").alias("playlist_id"),
-        F.coalesce(F.max("max_total"), F.lit(0)).alias("t"),
-        F.min("first_fetched_at").alias("first_fetched_at"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("retried_rows"),
-    )
-    runs = runs.withColumn(
-        "expected_pages", F.greatest(F.lit(1), F.ceil(F.col("t") / F.lit(PAGE_SIZE))).cast("bigint")
-    )
+    broken next links, completeness, first fetch time and item count.
+
+    ``resolved`` is partitioned by run (``resolve_pages``), so the run-wide
+    total and the per-run aggregate run where the pages already are.
+    """
+    run = Window.partitionBy("run_id")
+    total = F.coalesce(F.max("max_total").over(run), F.lit(0))
+    pages = resolved.withColumn("expected_pages", F.greatest(F.lit(1), F.ceil(total / F.lit(PAGE_SIZE))).cast("bigint"))
     in_chain = (F.col("page_no") >= 0) & (F.col("page_no") < F.col("expected_pages"))
     last_no = F.col("expected_pages") - 1
     bad_next = (F.col("is_last") & (F.col("page_no") < last_no)) | (~F.col("is_last") & (F.col("page_no") == last_no))
-    per_run = (
-        resolved.select("run_id", "page_no", "readable", "is_last", "n_items")
-        .join(runs.select("run_id", "expected_pages"), "run_id")
-        .groupBy("run_id")
-        .agg(
-            F.count_if(in_chain & F.col("readable")).alias("present"),
-            F.count_if(bad_next).alias("bad_next"),
-            F.coalesce(F.sum(F.when(F.col("readable"), F.col("n_items"))), F.lit(0)).cast("bigint").alias("n_items"),
-        )
+    runs = pages.groupBy("run_id").agg(
+        F.max("playlist_id").alias("playlist_id"),
+        F.max("expected_pages").alias("expected_pages"),
+        F.count_if(in_chain & F.col("readable")).alias("present"),
+        (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("retried_rows"),
+        F.count_if(bad_next).cast("bigint").alias("bad_next"),
+        F.min("first_fetched_at").alias("first_fetched_at"),
+        F.coalesce(F.sum(F.when(F.col("readable"), F.col("n_items"))), F.lit(0)).cast("bigint").alias("n_items"),
     )
-    return runs.join(per_run, "run_id").select(
+    return runs.select(
         "run_id",
         "playlist_id",
         "expected_pages",
         (F.col("expected_pages") - F.col("present")).alias("missing_pages"),
-        F.col("retried_rows").cast("bigint").alias("retried_rows"),
-        F.col("bad_next").cast("bigint").alias("bad_next"),
+        "retried_rows",
+        "bad_next",
         (F.col("expected_pages") == F.col("present")).alias("complete"),
         "first_fetched_at",
         "n_items",
@@ -121,13 +119,14 @@ def run_audit(resolved: DataFrame) -> DataFrame:
 
 
 def latest_complete(audit: DataFrame) -> DataFrame:
-    """Per playlist, its complete run with the latest first fetch (ties: larger run_id)."""
-    complete = audit.where("complete")
-    counts = audit.groupBy("playlist_id").agg(F.countDistinct("run_id").alias("n_runs"))
-    latest = keep_newest(
-        complete, "playlist_id", F.struct("first_fetched_at", "run_id"), ["run_id", "first_fetched_at", "n_items"]
+    """Per playlist with a complete run: its complete run with the latest first
+    fetch (ties: larger run_id), and the playlist's run count.  One aggregate."""
+    latest = F.max(F.when(F.col("complete"), F.struct("first_fetched_at", "run_id", "n_items")))
+    per = audit.groupBy("playlist_id").agg(latest.alias("l"), F.count(F.lit(1)).alias("n_runs"))
+    return per.where(F.col("l").isNotNull()).select(
+        "playlist_id", F.col("l.run_id").alias("run_id"), F.col("l.first_fetched_at").alias("first_fetched_at"),
+        F.col("l.n_items").alias("n_items"), "n_runs",
     )
-    return latest.join(counts, "playlist_id")
 
 
 def chosen_pages(resolved: DataFrame, runs: DataFrame) -> DataFrame:
