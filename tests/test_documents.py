@@ -110,3 +110,37 @@ def test_missing_items_column_is_named(spark):
     df = spark.createDataFrame([(1,)], "doc_uid bigint")
     with pytest.raises(ValueError, match="items"):
         explode_items(df, ["doc_uid"])
+
+
+def test_document_files_in_both_layouts(spark, tmp_path):
+    from tracklake.sources.documents import read_document_files
+
+    # Made-up raw files: one pretty-printed document, and a JSON Lines file with two.
+    whole = tmp_path / "whole"
+    whole.mkdir()
+    (whole / "a.json").write_text(json.dumps({"items": [{"track": {"id": "t1"}}]}, indent=2))
+    lines = tmp_path / "lines"
+    lines.mkdir()
+    (lines / "b.json").write_text('{"items": [{"track": {"id": "t2"}}]}\n{"items": []}\n')
+
+    docs = scan_documents(read_document_files(spark, str(whole), whole_files=True)).collect()
+    assert [(d.valid, d.n_items) for d in docs] == [(True, 1)]
+    docs = scan_documents(read_document_files(spark, str(lines), whole_files=False)).collect()
+    assert sorted((d.valid, d.n_items) for d in docs) == [(True, 0), (True, 1)]
+    assert len({d.doc_uid for d in docs}) == 2
+
+
+def test_table_save_modes(spark, tmp_path):
+    import pytest
+
+    tables = _tables(spark, [json.dumps(EDGE, ensure_ascii=False)])
+    folder = str(tmp_path / "out")
+    normalize.write_tables(tables, folder)
+    normalize.write_tables(tables, folder, mode="append")
+    assert spark.read.parquet(f"{folder}/songs").count() == 8
+    normalize.write_tables(tables, folder, mode="ignore")
+    assert spark.read.parquet(f"{folder}/songs").count() == 8
+    with pytest.raises(Exception):
+        normalize.write_tables(tables, folder, mode="error")
+    normalize.write_tables(tables, folder)
+    assert spark.read.parquet(f"{folder}/songs").count() == 4

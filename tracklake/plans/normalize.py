@@ -85,15 +85,17 @@ def tagged_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    """Write each table as Parquet under ``folder``, replacing earlier output.
+def write_tables(tables: dict[str, DataFrame], folder: str, mode: str = "overwrite") -> dict[str, str]:
+    """Write each table as Parquet under ``folder`` (``<folder>/artists`` and so on).
 
-    The three writes are independent and run as concurrent jobs.
+    ``mode`` is a Spark save mode: 'overwrite' (replace earlier output, the
+    default), 'append', 'ignore' (keep existing output) or 'error' (fail if
+    output exists).  The three writes are independent and run as concurrent jobs.
     """
     paths = {spec.name: f"{folder}/{spec.name}s" for spec in model.SERVING_TABLES}
 
     def writer(name: str):
-        return lambda: tables[name].write.mode("overwrite").parquet(paths[name])
+        return lambda: tables[name].write.mode(mode).parquet(paths[name])
 
     workspace.run_together(*[writer(name) for name in paths])
     return paths
