@@ -355,3 +355,25 @@ def test_popularity_versions_across_day_boundaries(spark):
             nxt = starts[v][2] if v < len(starts) else None
             want.append((song, v, o[1], o[2], nxt, nxt is None))
     assert got == sorted(want)
+
+
+def test_etl_run_final_state_keeps_rules(spark, sf):
+    rows = serving.playlist_etl_run(spark, sf).collect()
+    keys = [(r.table_name, r.row_key) for r in rows]
+    assert len(keys) == len(set(keys)) and None not in {r.row_key for r in rows}
+    for t in ("artist", "album", "song"):
+        spec = model.TABLES_BY_NAME[t]
+        known = {r[0] for r in serving.read_known(spark, sf, t).select(spec.key).collect()}
+        state = {r.row_key: r.source for r in rows if r.table_name == t}
+        assert {k for k, v in state.items() if v == "known"} == known
+        assert any(v == "batch" for v in state.values())
+    # Every loaded song's references resolve inside the final state.
+    folder_rows = {(r.table_name, r.row_key) for r in rows}
+    landed, _ = runs.fetch_and_land(spark, sf, workspace.new_folder(spark, "test_etl") + "/raw")
+    assert landed.count() > 0
+    songs = {r.row_key for r in rows if r.table_name == "song" and r.source == "batch"}
+    known_refs = serving.read_known(spark, sf, "song").select("album_id", "artist_id").collect()
+    for a, b in known_refs:
+        assert a is None or ("album", a) in folder_rows
+        assert b is None or ("artist", b) in folder_rows
+    assert songs

@@ -167,11 +167,15 @@ def requested_playlists(links: DataFrame) -> DataFrame:
     return ids.distinct()
 
 
-def fetch_and_land(spark: SparkSession, root: str, raw_root: str) -> tuple[DataFrame, DataFrame]:
+def fetch_and_land(
+    spark: SparkSession, root: str, raw_root: str, report: bool = True
+) -> tuple[DataFrame | None, DataFrame]:
     """Assemble the complete runs of requested playlists and land them as raw JSON.
 
     Returns (landed runs, runs that could not be assembled).  Each document is
     written as one line under ``raw_root``, partitioned by its snapshot name.
+    Without ``report`` the landed runs are only written, not kept as a table
+    (landed runs are then None), which saves serializing them twice.
     """
     requested = requested_playlists(read_links(spark, root))
     resolved = R.resolve_pages(R.read_copies(spark, root))
@@ -190,6 +194,9 @@ def fetch_and_land(spark: SparkSession, root: str, raw_root: str) -> tuple[DataF
         F.size("items").cast("bigint").alias("n_items"),
         F.to_json(F.col("items"), {"ignoreNullFields": "false"}).alias("items_json"),
     )
+    if not report:
+        documents.land_documents(runs, raw_root)
+        return None, failed
     landed = workspace.materialize(runs)
     documents.land_documents(landed, raw_root)
     return landed, failed

@@ -303,7 +303,7 @@ def playlist_etl_run(spark: SparkSession, root: str) -> DataFrame:
 
     folder = workspace.new_folder(spark, "etl")
     raw = f"{folder}/raw"
-    _, failed = fetch_and_land(spark, root, raw)
+    _, failed = fetch_and_land(spark, root, raw, report=False)
     failed.write.parquet(f"{folder}/unassembled_runs")
     landed = read_raw_layer(spark, raw).select(
         F.monotonically_increasing_id().alias("doc_uid"), "path", F.lit(None).cast("timestamp").alias("landed_at"), "body"
