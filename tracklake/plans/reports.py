@@ -90,23 +90,22 @@ def popularity_versions(obs: DataFrame) -> DataFrame:
     days instead of being sorted in one task.
     """
     key = ["fetched_at", "page_uid", "pos"]
-    obs = obs.withColumn("day", utc_date(F.col("fetched_at")))
     bucket = ["song_id", "day"]
+    obs = obs.withColumn("day", utc_date(F.col("fetched_at")))
 
-    # Popularity at each end of every bucket, and the last one of the bucket before.
-    ends = obs.groupBy(*bucket).agg(
-        F.min(F.struct(*key, "popularity")).alias("first"), F.max(F.struct(*key, "popularity")).alias("last")
-    )
+    # One shuffle of the observations: every later step on them runs where
+    # the (song, day) buckets already are.
+    in_bucket = Window.partitionBy(*bucket).orderBy(*key)
+    flagged = obs.select(*bucket, *key, "popularity", F.lag("popularity").over(in_bucket).alias("prev"))
+    # Candidates: changes inside a bucket, and the first observation of each bucket.
+    candidates = flagged.where(F.col("prev").isNull() | (F.col("prev") != F.col("popularity")))
+    # The popularity each bucket ends with, and the one the bucket before ended with.
+    ends = flagged.groupBy(*bucket).agg(F.max(F.struct(*key, "popularity")).alias("last"))
     by_day = Window.partitionBy("song_id").orderBy("day")
     ends = ends.select(*bucket, F.lag(F.col("last.popularity")).over(by_day).alias("before"))
-
-    # A version starts where popularity differs from the observation before it.
-    in_bucket = Window.partitionBy(*bucket).orderBy(*key)
-    prev = F.coalesce(F.lag("popularity").over(in_bucket), F.col("before"))
     starts = (
-        obs.join(ends, bucket)
-        .withColumn("starts", prev.isNull() | (prev != F.col("popularity")))
-        .where("starts")
+        candidates.join(ends, bucket)
+        .where(F.col("prev").isNotNull() | F.col("before").isNull() | (F.col("before") != F.col("popularity")))
         .select(*bucket, *key, "popularity")
     )
     starts = workspace.materialize(starts)
