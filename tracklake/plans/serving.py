@@ -305,8 +305,10 @@ def playlist_etl_run(spark: SparkSession, root: str) -> DataFrame:
     raw = f"{folder}/raw"
     _, failed = fetch_and_land(spark, root, raw, report=False)
     failed.write.parquet(f"{folder}/unassembled_runs")
+    # Each landed line starts with its run id, which serves as the document id.
+    run_id = F.regexp_extract(F.substring("body", 1, 64), r'^\{"run_id":(-?\d+)', 1).cast("bigint")
     landed = read_raw_layer(spark, raw).select(
-        F.monotonically_increasing_id().alias("doc_uid"), "path", F.lit(None).cast("timestamp").alias("landed_at"), "body"
+        run_id.alias("doc_uid"), "path", F.lit(None).cast("timestamp").alias("landed_at"), "body"
     )
     scanned = normalize.json_scan_documents(landed)
     scanned.write.parquet(f"{folder}/scanned")
