@@ -377,3 +377,21 @@ def test_etl_run_final_state_keeps_rules(spark, sf):
         assert a is None or ("album", a) in folder_rows
         assert b is None or ("artist", b) in folder_rows
     assert songs
+
+
+def test_page_filter_paths_agree(spark, sf):
+    from tracklake.operators import runs as R
+
+    _, chosen = R.complete_run_pages(spark, sf, latest_only=False)
+    n = chosen.count()
+    others = R.read_copies(spark, sf).count() - n
+    assert 0 < others < n - 1
+
+    def entries(max_rows):
+        e = R.selected_entries(spark, sf, chosen, ["items.track.id"], max_rows=max_rows)
+        return sorted(tuple(r) for r in e.select("page_uid", "pos", "run_id", "page_no", "item.track.id").collect())
+
+    # Broadcast of the chosen ids, broadcast of the other ids, and a shuffle join.
+    by_ids, by_others, by_shuffle = entries(n), entries(n - 1), entries(0)
+    assert by_ids == by_others == by_shuffle
+    assert len(by_ids) > 0

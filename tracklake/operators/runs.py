@@ -144,17 +144,31 @@ def chosen_pages(resolved: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def selected_entries(spark: SparkSession, root: str, chosen: DataFrame, fields: list[str]) -> DataFrame:
-    """Entries of the chosen pages, numbered within their run (``entry_no``).
-
-    The page table is filtered by the chosen page ids where it is read.
+def selected_entries(
+    spark: SparkSession,
+    root: str,
+    chosen: DataFrame,
+    fields: list[str],
+    numbered: bool = False,
+    max_rows: int = workspace.BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Entries of the chosen pages, with their run, playlist and page number.
+
+    The page table is filtered by the chosen page ids where it is read
+    (``workspace.keep_keys``: the chosen ids or, when those are many, the
+    few other ids are broadcast).  With ``numbered`` each entry also gets
+    ``entry_no``, its place in the assembled run, which needs the chosen
+    pages' offsets joined in.
     """
-    pages = read_pages(spark, root, ["page_uid", *fields])
-    keys = chosen.select("page_uid", "run_id", "playlist_id", "page_no", "offset")
-    joined = workspace.join_bounded(pages, keys, "page_uid")
-    return explode_items(joined, ["run_id", "playlist_id", "page_no", "page_uid", "offset"]).withColumn(
-        "entry_no", F.col("offset") + F.col("pos")
-    )
+    page_cols = ["page_uid", "run_id", "playlist_id", "page_no"]
+    pages = read_pages(spark, root, [*page_cols, *fields])
+    if not numbered:
+        universe = read_pages(spark, root, ["page_uid"])
+        kept = workspace.keep_keys(pages, chosen, "page_uid", universe, max_rows)
+        return explode_items(kept, page_cols)
+    keys = chosen.select("page_uid", "offset")
+    joined = workspace.join_bounded(pages, keys, "page_uid", max_rows=max_rows)
+    return explode_items(joined, [*page_cols, "offset"]).withColumn("entry_no", F.col("offset") + F.col("pos"))
 
 
 def complete_run_pages(spark: SparkSession, root: str, latest_only: bool) -> tuple[DataFrame, DataFrame]:

@@ -51,9 +51,9 @@ def playlist_growth(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _latest_entries(spark: SparkSession, root: str, fields: list[str]) -> DataFrame:
+def _latest_entries(spark: SparkSession, root: str, fields: list[str], numbered: bool = False) -> DataFrame:
     _, chosen = R.complete_run_pages(spark, root, latest_only=True)
-    return R.selected_entries(spark, root, chosen, fields)
+    return R.selected_entries(spark, root, chosen, fields, numbered=numbered)
 
 
 def playlist_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -82,7 +82,7 @@ def playlist_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_entries_in_playlist(spark: SparkSession, root: str) -> DataFrame:
     """Songs occurring more than once in a playlist's latest complete snapshot."""
-    e = _latest_entries(spark, root, ["items.track.id"]).where(F.col("item.track.id").isNotNull())
+    e = _latest_entries(spark, root, ["items.track.id"], numbered=True).where(F.col("item.track.id").isNotNull())
     per = e.groupBy("playlist_id", F.col("item.track.id").alias("song_id")).agg(
         F.count(F.lit(1)).alias("n_times"),
         F.min("entry_no").alias("first_index"),
@@ -139,12 +139,13 @@ def assembled_runs(spark: SparkSession, root: str, chosen: DataFrame) -> DataFra
     """Items of each run's chosen pages concatenated in page order, as one array.
 
     Duplicates and NULL members are kept.  Each run becomes one row, which is
-    the document the run lands as.
+    the document the run lands as.  The page table is filtered by the chosen
+    page ids where it is read (``workspace.keep_keys``).
     """
-    pages = read_pages(spark, root, ["page_uid", "items"])
-    keys = chosen.select("page_uid", "run_id", "page_no")
-    joined = workspace.join_bounded(pages, keys, "page_uid")
-    per_run = joined.groupBy("run_id").agg(F.collect_list(F.struct("page_no", "items")).alias("parts"))
+    pages = read_pages(spark, root, ["page_uid", "run_id", "page_no", "items"])
+    universe = read_pages(spark, root, ["page_uid"])
+    kept = workspace.keep_keys(pages, chosen.select("page_uid"), "page_uid", universe)
+    per_run = kept.groupBy("run_id").agg(F.collect_list(F.struct("page_no", "items")).alias("parts"))
     ordered = F.array_sort("parts", lambda a, b: (a["page_no"] - b["page_no"]).cast("int"))
     return per_run.select("run_id", F.flatten(F.transform(ordered, lambda p: p["items"])).alias("items"))
 
