@@ -81,18 +81,19 @@ def keep_keys(
 ) -> DataFrame:
     """Rows of ``big`` whose ``key`` is among ``keys``, filtered where ``big`` is read.
 
-    ``keys`` is written once and counted.  Within ``max_rows`` it is broadcast
+    ``keys`` is written once and counted (repeated keys are harmless: the
+    joins are semi and anti joins).  Within ``max_rows`` it is broadcast
     (semi join).  Otherwise, given ``universe`` (every key ``big`` can hold),
     the complement ``universe - keys`` is computed on keys only and, within
     ``max_rows``, broadcast instead (anti join): selecting almost everything
     costs a broadcast of the few rejected keys.  Only when both sides are
     large does ``big`` take part in a shuffle join.
     """
-    keys = materialize(keys.select(key).distinct())
+    keys = materialize(keys.select(key))
     if keys.count() <= max_rows:
         return big.join(F.broadcast(keys), key, "left_semi")
     if universe is not None:
-        others = materialize(universe.select(key).distinct().join(keys, key, "left_anti"))
+        others = materialize(universe.select(key).join(keys, key, "left_anti"))
         if others.count() <= max_rows:
             return big.join(F.broadcast(others), key, "left_anti")
     return big.join(keys, key, "left_semi")
