@@ -213,8 +213,8 @@ def test_load_outcomes_and_rerun(spark, root):
 
     folder = workspace.new_folder(spark, "test_rerun")
     seed = serving.known_seed(spark, root)
-    srv = serving.open_serving(spark, folder, serving._namespace(folder), seed)
-    batch = serving._landed_batch(spark, root, folder)
+    srv = serving.open_serving(spark, folder, serving.namespace_for(folder), seed)
+    batch = serving.landed_batch(spark, root, folder)
     first = {(r.table_name, r.row_key): r.outcome for r in serving.load(spark, batch, srv, "a", skip_known=True).collect()}
     sizes = {t: srv.table(spark, t).count() for t in ("artist", "album", "song")}
     second = {(r.table_name, r.row_key): r.outcome for r in serving.load(spark, batch, srv, "b", skip_known=True).collect()}
@@ -226,8 +226,8 @@ def test_load_outcomes_and_rerun(spark, root):
 def test_strict_load_fails_before_writing(spark, root):
     folder = workspace.new_folder(spark, "test_strict")
     seed = serving.known_seed(spark, root)
-    srv = serving.open_serving(spark, folder, serving._namespace(folder), seed)
-    batch = serving._landed_batch(spark, root, folder)
+    srv = serving.open_serving(spark, folder, serving.namespace_for(folder), seed)
+    batch = serving.landed_batch(spark, root, folder)
     before = srv.table(spark, "artist").count()
     with pytest.raises(ValueError):
         serving.load(spark, batch, srv, "strict", strict=True)
@@ -237,8 +237,8 @@ def test_strict_load_fails_before_writing(spark, root):
 def test_resume_equals_uninterrupted(spark, root):
     folder = workspace.new_folder(spark, "test_resume")
     known = serving.known_seed(spark, root)
-    srv = serving.open_serving(spark, folder, serving._namespace(folder), known)
-    batch = serving._landed_batch(spark, root, folder)
+    srv = serving.open_serving(spark, folder, serving.namespace_for(folder), known)
+    batch = serving.landed_batch(spark, root, folder)
     serving.load(spark, batch, srv, "x")
     whole = {tuple(r) for r in serving.final_state(spark, srv, known).collect()}
     resumed = [tuple(r) for r in serving.resume_interrupted_load(spark, root).collect()]
@@ -261,7 +261,7 @@ def test_create_serving_tables_is_idempotent(spark, root):
         ("song", "song_id"),
     }
     folder = workspace.new_folder(spark, "test_create")
-    ns = serving._namespace(folder)
+    ns = serving.namespace_for(folder)
     seed = serving.known_seed(spark, root)
     srv = serving.open_serving(spark, folder, ns, seed)
     n = srv.table(spark, "song").count()

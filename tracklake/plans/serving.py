@@ -211,11 +211,12 @@ def final_state(spark: SparkSession, serving: Serving, known: dict[str, DataFram
     return out
 
 
-def _namespace(folder: str) -> str:
+def namespace_for(folder: str) -> str:
+    """A catalog namespace name of its own for the serving tables under ``folder``."""
     return "serving_" + folder.rsplit("/", 1)[-1][:12]
 
 
-def _landed_batch(spark: SparkSession, root: str, folder: str) -> dict[str, DataFrame]:
+def landed_batch(spark: SparkSession, root: str, folder: str) -> dict[str, DataFrame]:
     """The normalized tables of the valid landed documents, written under ``folder``."""
     scanned = normalize.json_scan_documents(read_landed(spark, root))
     scanned.where("valid").write.parquet(f"{folder}/scanned")
@@ -231,7 +232,7 @@ def create_serving_tables(spark: SparkSession, root: str) -> DataFrame:
     """Create the serving namespace and tables (bootstrapped with the loaded rows),
     create them again to show nothing changes, and describe their columns."""
     folder = workspace.new_folder(spark, "serving")
-    ns = _namespace(folder)
+    ns = namespace_for(folder)
     open_serving(spark, folder, ns, known_seed(spark, root))
     open_serving(spark, folder, ns)
     return store.describe_serving_tables(spark, ns)
@@ -239,8 +240,8 @@ def create_serving_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def _load_job(spark: SparkSession, root: str, skip_known: bool) -> DataFrame:
     folder = workspace.new_folder(spark, "load")
-    serving = open_serving(spark, folder, _namespace(folder), known_seed(spark, root))
-    batch = _landed_batch(spark, root, folder)
+    serving = open_serving(spark, folder, namespace_for(folder), known_seed(spark, root))
+    batch = landed_batch(spark, root, folder)
     return load(spark, batch, serving, "landed", skip_known=skip_known)
 
 
@@ -258,8 +259,8 @@ def resume_interrupted_load(spark: SparkSession, root: str) -> DataFrame:
     """A load stopped after appending artists, then resumed; the final serving state."""
     folder = workspace.new_folder(spark, "resume")
     known = known_seed(spark, root)
-    serving = open_serving(spark, folder, _namespace(folder), known)
-    batch = _landed_batch(spark, root, folder)
+    serving = open_serving(spark, folder, namespace_for(folder), known)
+    batch = landed_batch(spark, root, folder)
     load(spark, batch, serving, "landed", tables=["artist"])
     load(spark, batch, serving, "landed")
     return final_state(spark, serving, known)
@@ -274,7 +275,7 @@ def upsert_serving_songs(spark: SparkSession, root: str) -> DataFrame:
     """
     spec = model.SONG_TABLE
     folder = workspace.new_folder(spark, "upsert")
-    serving = open_serving(spark, folder, _namespace(folder), known_seed(spark, root))
+    serving = open_serving(spark, folder, namespace_for(folder), known_seed(spark, root))
     newest = normalize.songs_from_pages(spark, root)
     current = serving.table(spark, "song")
     values = spec.column_names[1:]
@@ -317,7 +318,7 @@ def playlist_etl_run(spark: SparkSession, root: str) -> DataFrame:
     paths = normalize.write_tables(normalize.document_tables(spark, f"{folder}/scanned"), f"{folder}/processed")
     batch = normalize.read_tables(spark, paths)
     known = known_seed(spark, root)
-    serving = open_serving(spark, folder, _namespace(folder), known)
+    serving = open_serving(spark, folder, namespace_for(folder), known)
     load(spark, batch, serving, "etl")
     return final_state(spark, serving, known)
 
