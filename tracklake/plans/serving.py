@@ -307,7 +307,7 @@ def playlist_etl_run(spark: SparkSession, root: str) -> DataFrame:
     _, failed = fetch_and_land(spark, root, raw, report=False)
     failed.write.parquet(f"{folder}/unassembled_runs")
     # Each landed line starts with its run id, which serves as the document id.
-    run_id = F.regexp_extract(F.substring("body", 1, 64), r'^\{"run_id":(-?\d+)', 1).cast("bigint")
+    run_id = F.regexp_extract(F.substring("body", 1, 64), r'^\{"run_id":(-?\d+)', 1).try_cast("bigint")
     landed = read_raw_layer(spark, raw).select(
         run_id.alias("doc_uid"), "path", F.lit(None).cast("timestamp").alias("landed_at"), "body"
     )
