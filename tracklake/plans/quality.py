@@ -22,42 +22,70 @@ def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    """Entries whose song, album or credited artist name is NULL, before any filtering."""
+    """Entries whose song, album or credited artist name is NULL, before any filtering.
+
+    One pass over the pages: each entry yields an array of its violations
+    (song, album, and one per credit with a NULL name), which is exploded.
+    """
     pages = read_pages(
         spark, root, ["page_uid", "items.track.name", "items.track.album.name", "items.track.artists.name"]
     )
     entries = explode_items(pages, ["page_uid"])
+    t = F.col("item.track")
     none = F.lit(None).cast("int")
-    songs = entries.where(F.col("item.track.name").isNull()).select(
-        F.lit("song").alias("entity"), "page_uid", "pos", none.alias("artist_pos")
-    )
-    albums = entries.where(F.col("item.track.album.name").isNull()).select(
-        F.lit("album").alias("entity"), "page_uid", "pos", none.alias("artist_pos")
+
+    def one(entity: str, bad) -> F.Column:
+        return F.when(bad, F.array(F.struct(F.lit(entity).alias("entity"), none.alias("artist_pos")))).otherwise(
+            F.array().cast("array<struct<entity:string,artist_pos:int>>")
+        )
+
+    credits = F.filter(
+        F.transform(
+            F.coalesce(t["artists"], F.array().cast("array<struct<name:string>>")),
+            lambda a, i: F.struct(F.lit("artist").alias("entity"), i.alias("artist_pos"), a["name"].isNull().alias("bad")),
+        ),
+        lambda c: c["bad"],
     )
-    artists = (
-        explode_credits(entries, ["page_uid", "pos"])
-        .where(F.col("artist.name").isNull())
-        .select(F.lit("artist").alias("entity"), "page_uid", "pos", "artist_pos")
+    credits = F.transform(credits, lambda c: F.struct(c["entity"].alias("entity"), c["artist_pos"].alias("artist_pos")))
+    found = F.concat(one("song", t["name"].isNull()), one("album", t["album"]["name"].isNull()), credits)
+    return entries.select("page_uid", "pos", F.explode(found).alias("v")).select(
+        "v.entity", "page_uid", "pos", "v.artist_pos"
     )
-    return songs.unionByName(albums).unionByName(artists)
 
 
 def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
-    """Song references to albums or artists the serving tables do not hold yet."""
+    """Song references to albums or artists the serving tables do not hold yet.
+
+    One pass over the pages: both references of an entry are stacked as
+    (ref_column, missing_id) rows and checked in one anti join against the
+    parent keys tagged the same way.
+    """
     pages = read_pages(spark, root, ["items.track.id", "items.track.album.id", "items.track.artists.id"])
     songs = explode_items(pages, []).where(F.col("item.track.id").isNotNull())
     refs = songs.select(
         F.col("item.track.id").alias("song_id"),
-        F.col("item.track.album.id").alias("album_id"),
-        first_artist_id(F.col("item.track")).alias("artist_id"),
+        F.explode(
+            F.array(
+                F.struct(F.lit("album_id").alias("ref_column"), F.col("item.track.album.id").alias("missing_id")),
+                F.struct(F.lit("artist_id").alias("ref_column"), first_artist_id(F.col("item.track")).alias("missing_id")),
+            )
+        ).alias("r"),
+    ).select("song_id", "r.ref_column", "r.missing_id")
+    parents = (
+        read_known(spark, root, "album")
+        .select(F.lit("album_id").alias("ref_column"), F.col("album_id").alias("missing_id"))
+        .unionByName(
+            read_known(spark, root, "artist").select(
+                F.lit("artist_id").alias("ref_column"), F.col("artist_id").alias("missing_id")
+            )
+        )
+    )
+    return (
+        refs.where(F.col("missing_id").isNotNull())
+        .join(parents, ["ref_column", "missing_id"], "left_anti")
+        .select("song_id", "ref_column", "missing_id")
+        .distinct()
     )
-    albums = foreign_key_violations(
-        refs.select("song_id", "album_id"), "album_id", read_known(spark, root, "album"), "album_id"
-    ).select("song_id", F.lit("album_id").alias("ref_column"), F.col("album_id").alias("missing_id"))
-    artists = foreign_key_violations(
-        refs.select("song_id", "artist_id"), "artist_id", read_known(spark, root, "artist"), "artist_id"
-    ).select("song_id", F.lit("artist_id").alias("ref_column"), F.col("artist_id").alias("missing_id"))
-    return albums.unionByName(artists).distinct()
 
 
 def _unpivot(row_frame: DataFrame, rules: list[str]) -> DataFrame:
