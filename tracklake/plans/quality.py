@@ -93,7 +93,10 @@ def _unpivot(row_frame: DataFrame, rules: list[str]) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Counts of named data-quality problems in the fetched pages, zero included."""
+    """Counts of named data-quality problems in the fetched pages, zero included.
+
+    Entry rules and page rules are counted in one aggregate over one scan.
+    """
     pages = read_pages(
         spark,
         root,
@@ -108,11 +111,17 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
             "items.track.artists.id",
         ],
     )
+    # One pass: every page row yields its entries, or one empty row when it has none.
+    rows = pages.select(
+        "run_id", "page_no", F.col("items").isNull().alias("unreadable"), F.posexplode_outer("items").alias("pos", "item")
+    )
+    page_row = F.coalesce(F.col("pos") == 0, F.lit(True))
     t = F.col("item.track")
     artists = t["artists"]
     release = t["album"]["release_date"]
-    entry_counts = explode_items(pages, []).agg(
-        F.count_if(t.isNull()).alias("null_track"),
+    is_entry = F.col("pos").isNotNull()
+    counts = rows.agg(
+        F.count_if(is_entry & t.isNull()).alias("null_track"),
         F.count_if(F.col("item.is_local")).alias("local_file"),
         F.count_if(t.isNotNull() & t["id"].isNull()).alias("null_song_id"),
         F.count_if(t.isNotNull() & t["album"]["id"].isNull()).alias("null_album_id"),
@@ -120,13 +129,11 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(t.isNotNull() & (F.size(artists) == 0)).alias("empty_artists"),
         F.count_if((F.size(artists) > 0) & first_artist_id(t).isNull()).alias("null_first_artist_id"),
         F.count_if(release.isNotNull() & parse_date_text(release).isNull()).alias("bad_release_date"),
-        F.count_if(parse_date_text(F.col("item.added_at")).isNull()).alias("bad_added_at"),
-    )
-    page_counts = pages.agg(
-        F.count_if(F.col("items").isNull()).alias("unreadable_page"),
-        (F.count(F.lit(1)) - F.count_distinct("run_id", "page_no")).alias("retried_page"),
+        F.count_if(is_entry & parse_date_text(F.col("item.added_at")).isNull()).alias("bad_added_at"),
+        F.count_if(page_row & F.col("unreadable")).alias("unreadable_page"),
+        (F.count_if(page_row) - F.count_distinct("run_id", "page_no")).alias("retried_page"),
     )
-    entry_rules = [
+    rules = [
         "null_track",
         "local_file",
         "null_song_id",
@@ -136,8 +143,10 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
         "null_first_artist_id",
         "bad_release_date",
         "bad_added_at",
+        "unreadable_page",
+        "retried_page",
     ]
-    return _unpivot(entry_counts, entry_rules).unionByName(_unpivot(page_counts, ["unreadable_page", "retried_page"]))
+    return _unpivot(counts, rules)
 
 
 def repeated_landings(spark: SparkSession, root: str) -> DataFrame:
