@@ -93,3 +93,12 @@ def test_release_precision(spark):
     got = {r.t: r.p for r in df.select("t", release_precision("t").alias("p")).collect()}
     assert got.pop(None) == "missing"
     assert got == cases
+
+
+def test_snapshot_name_prefers_a_given_name(spark):
+    df = spark.sql(
+        "SELECT * FROM VALUES ('custom.json', TIMESTAMP '2024-05-06 07:08:09 UTC'), "
+        "('', TIMESTAMP '2024-05-06 07:08:09 UTC'), (CAST(NULL AS STRING), TIMESTAMP '2024-05-06 07:08:09.5 UTC') AS t(n, ts)"
+    )
+    got = [r[0] for r in df.select(snapshot_name("ts", "n")).collect()]
+    assert got == ["custom.json", "playlist_20240506_070809.json", "playlist_20240506_070809.json"]
