@@ -1,45 +1,65 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Min-label propagation with pointer jumping: each round, every vertex takes
-the smallest label among itself and its neighbours, then the label of its
-label.  Labels only shrink and always name a vertex of the same component,
-so the fixed point labels each vertex with its component's smallest id.
-Pointer jumping halves label chains, so the number of rounds grows with the
-logarithm of the component diameter rather than the diameter itself.
-
-Every round is a pair of joins and a partial-aggregated minimum; the label
-table is written to the shared checkpoint folder after each round, so the
-lineage stays one round deep and a lost executor only repeats one round.
+Every round merges each vertex into the first of its neighbours and itself,
+and the next one works on the smaller graph of merged vertices.  "First" is by
+id in the first round, so a star around its smallest id is done at once, and by
+a hash that differs from round to round later on, so no order of ids along a
+long chain can slow the merging down: about half of the vertices go each time.
+At least one vertex of every component merges in each round, so the loop ends.
+
+The rounds are written to the shared checkpoint folder, so the lineage stays
+one round deep and a lost executor only repeats one round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake import workspace
 
-MAX_ROUNDS = 200
-
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """(id, component) for every vertex; ``edges`` hold (src, dst) pairs in any direction."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = workspace.materialize(both.where("src <> dst").distinct())
-    labels = workspace.materialize(vertices.select("id", F.col("id").alias("component")))
-    for _ in range(MAX_ROUNDS):
-        offers = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(F.col("src").alias("id"), "component")
-        spread = offers.unionByName(labels).groupBy("id").agg(F.min("component").alias("component"))
-        parent = spread.select(F.col("id").alias("component"), F.col("component").alias("grand"))
-        jumped = spread.join(parent, "component", "left").select(
-            "id", F.least(F.col("component"), F.coalesce(F.col("grand"), F.col("component"))).alias("component")
-        )
-        # The round's labels and whether each one moved are written together.
-        flagged = jumped.join(labels.withColumnRenamed("component", "old"), "id").select(
-            "id", "component", (F.col("component") != F.col("old")).alias("moved")
-        )
-        flagged = workspace.materialize(flagged)
-        labels = flagged.select("id", "component")
-        if flagged.where("moved").limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
+    """(id, component) for every vertex; ``edges`` hold (src, dst) pairs in any direction.
+
+    A component is named by its smallest id.  Both ends of an edge must be
+    vertices; an edge with a null end links nothing.
+    """
+    live = workspace.materialize(_pairs(edges.select("src", "dst")))
+    merges: list[DataFrame] = []
+    while not live.isEmpty():
+        merged = workspace.materialize(_merge(live, len(merges)))
+        merges.append(merged)
+        ends = merged.select(F.col("id").alias("src"), F.col("into").alias("a"))
+        others = merged.select(F.col("id").alias("dst"), F.col("into").alias("b"))
+        live = workspace.materialize(_pairs(live.join(ends, "src").join(others, "dst").select(F.col("a").alias("src"), F.col("b").alias("dst"))))
+    if not merges:
+        return vertices.select("id", F.col("id").alias("component"))
+
+    # Follow the merges from the last round back to the first.
+    last = merges.pop()
+    while merges:
+        later = last.select(F.col("id").alias("into"), F.col("into").alias("last"))
+        last = merges.pop().join(later, "into", "left").select("id", F.coalesce("last", "into").alias("into"))
+    last = workspace.materialize(last)
+    names = last.groupBy("into").agg(F.min("id").alias("component"))
+    named = last.join(names, "into").select("id", "component")
+    return vertices.select("id").join(named, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+
+
+def _pairs(edges: DataFrame) -> DataFrame:
+    """Each linked pair once, without loops."""
+    pair = edges.where("src <> dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    return pair.distinct()
+
+
+def _merge(live: DataFrame, round_no: int) -> DataFrame:
+    """(id, into): the first among each vertex and its neighbours."""
+
+    def ranked(name: str) -> Column:
+        rank = F.xxhash64(name, F.lit(round_no)) if round_no else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(name).alias("id"))
+
+    both = live.union(live.select("dst", "src"))
+    first = both.groupBy("src").agg(F.min(ranked("dst")).alias("first"))
+    return first.select(F.col("src").alias("id"), F.least("first", ranked("src"))["id"].alias("into"))
