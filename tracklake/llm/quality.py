@@ -63,11 +63,11 @@ def _labelled_sample(labels: DataFrame, rows: int) -> tuple[np.ndarray, np.ndarr
         .agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(rows)
-        .toPandas()
-        .sort_values("doc_id")
+        .toArrow()
+        .sort_by("doc_id")
     )
-    toxic = found["toxic"].to_numpy(dtype=bool)
-    return found["doc_id"].to_numpy(dtype=np.int64), ~toxic, toxic
+    toxic = found["toxic"].to_numpy() == 1
+    return found["doc_id"].to_numpy(), ~toxic, toxic
 
 
 def _found(ids, among: np.ndarray) -> np.ndarray:
@@ -113,10 +113,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLE
         texts.mapInArrow(partial_counts, "bucket int, every long, good long")
         .groupBy("bucket")
         .agg(F.sum("every").alias("every"), F.sum("good").alias("good"))
-        .toPandas()
+        .toArrow()
     )
     every, good = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
-    every[sums["bucket"]], good[sums["bucket"]] = sums["every"], sums["good"]
+    every[sums["bucket"]], good[sums["bucket"]] = sums["every"].to_numpy(), sums["good"].to_numpy()
     expected = every * (good.sum() / max(every.sum(), 1))
     sure = expected - good > SURE * np.sqrt(expected + 1)
     ratios = np.where(sure, np.log((good + 1) / (expected + 1)), 0).astype(np.float32)
@@ -128,7 +128,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLE
     scored = over_texts(
         docs.join(F.broadcast(chosen), "doc_id", "left_semi"), "doc_id", "text", "id long, score double",
         lambda some, data, at: [some, _scores(Texts(data, at), ratios)],
-    ).toPandas()
+    ).toArrow()
     is_toxic = np.isin(scored["id"].to_numpy(), ids[toxic])
     return QualityModel(ratios, _threshold(scored["score"].to_numpy()[~is_toxic], scored["score"].to_numpy()[is_toxic]))
 
