@@ -31,6 +31,7 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.session.timeZone", "UTC")
     )
     active = SparkSession.getActiveSession()

@@ -8,7 +8,7 @@ import json
 
 from tracklake import workspace
 from tracklake.plans import normalize
-from tracklake.sources.documents import scan_documents
+from tracklake.sources.documents import read_document_files, scan_documents
 
 # Made up for the test: seven entries covering a full entry, a conflicting
 # duplicate, empty credits, NULL credits, a NULL track, a track without ids,
@@ -144,3 +144,50 @@ def test_table_save_modes(spark, tmp_path):
         normalize.write_tables(tables, folder, mode="error")
     normalize.write_tables(tables, folder)
     assert spark.read.parquet(f"{folder}/songs").count() == 4
+
+
+def test_only_whole_documents_are_valid(spark):
+    # Made-up bodies: text or a second object after the first, a repeated member, odd elements.
+    bodies = {
+        '{"items":[]} xyz': "unparseable",
+        '{"items":[]}{"items":[1]}': "unparseable",
+        '{"items":[]},{"items":[1]}': "unparseable",
+        '{"items":[{"added_at":"x"}': "unparseable",
+        '{"a":1,"a":2,"items":[{"added_at":"x"}]}': 1,
+        '{"items":[1,"b"]}': 2,
+        '{"items":"[x"}': "items_not_array",
+        '{"items":{}}': "items_not_array",
+        '{"Items":[]}': "no_items",
+        '{"items":null}': 0,
+        "[]": "unparseable",
+        "": "unparseable",
+    }
+    ts = dt.datetime(2024, 3, 10)
+    landed = spark.createDataFrame([(i, "p", ts, b) for i, b in enumerate(bodies)], LANDED)
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            rows = sorted(scan_documents(landed).collect())
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+        assert {b: r.n_items if r.valid else r.reason for b, r in zip(bodies, rows)} == bodies
+
+
+def test_a_document_beyond_128_mib(spark, tmp_path):
+    # A made-up file of over 140 MB.
+    entry = '{"added_at":"2024-03-01T00:00:00Z","note":"' + "x" * 1000 + '"}'
+    (tmp_path / "large.json").write_text('{"items":[' + ",".join([entry] * 135_000) + "]}")
+    row = scan_documents(read_document_files(spark, str(tmp_path), whole_files=True)).select("valid", "n_items").first()
+    assert tuple(row) == (True, 135_000)
+
+
+def test_normalize_files_replaces_the_tables(spark, tmp_path):
+    raw, out = tmp_path / "raw", str(tmp_path / "out")
+    raw.mkdir()
+    (raw / "a.json").write_text(json.dumps(EDGE))
+    (raw / "broken.json").write_text("{")
+    tables = normalize.read_tables(spark, normalize.normalize_files(spark, str(raw), out))
+    assert sorted(r.song_id for r in tables["song"].collect()) == ["t1", "t2", "t3", "t4"]
+    (raw / "a.json").write_text(json.dumps({"items": EDGE["items"][:1]}, indent=1))
+    tables = normalize.read_tables(spark, normalize.normalize_files(spark, str(raw / "a.json"), out))
+    assert [r.song_id for r in tables["song"].collect()] == ["t1"]

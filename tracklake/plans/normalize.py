@@ -195,6 +195,18 @@ def normalize_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return tagged_keys(read_tables(spark, paths))
 
 
+def normalize_files(spark: SparkSession, raw_path: str, output: str, whole_files: bool = True) -> dict[str, str]:
+    """Normalize the raw documents in a file or folder into ``output`` and give the paths of its three tables.
+
+    Earlier tables in ``output`` are replaced.  ``whole_files`` tells whether a
+    file is one document or has one on each line.  A file that is not a valid
+    document adds nothing; ``scan_documents`` tells why.
+    """
+    scanned = workspace.new_folder(spark, "scanned_files")
+    documents.scan_documents(documents.read_document_files(spark, raw_path, whole_files)).where("valid").write.parquet(scanned)
+    return write_tables(document_tables(spark, scanned), output)
+
+
 def document_entries(spark: SparkSession, root: str) -> DataFrame:
     """One row per entry of every valid landed document, as the normalizing job sees it."""
     from tracklake.functions import first_artist_id
