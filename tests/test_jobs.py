@@ -395,3 +395,17 @@ def test_page_filter_paths_agree(spark, sf):
     by_ids, by_others, by_shuffle = entries(n), entries(n - 1), entries(0)
     assert by_ids == by_others == by_shuffle
     assert len(by_ids) > 0
+
+
+def test_artist_behind_a_first_credit_without_id(spark, tmp_path):
+    # A made-up page: "x" is only credited behind an artist without id, "y" also leads.
+    credits = "array(named_struct('id', {0}), named_struct('id', '{1}'))"
+    items = ", ".join(f"named_struct('track', named_struct('id', '{i}', 'artists', {credits.format(a, b)}))" for i, a, b in [("s1", "cast(null as string)", "x"), ("s2", "'y'", "x"), ("s3", "cast(null as string)", "y")])
+    spark.sql(f"SELECT 1L AS page_uid, 'p' AS playlist_id, array({items}) AS items").write.parquet(str(tmp_path / "playlist_pages.parquet"))
+    assert artists.orphan_artists(spark, str(tmp_path)).collect() == [("x", 2)]
+
+
+def test_summary_has_every_playlist_with_a_complete_run(spark, tiny):
+    latest = runs.latest_snapshot_per_playlist(spark, tiny)
+    assert runs.playlist_summary(spark, tiny).count() == latest.count()
+    assert runs.playlist_summary(spark, tiny).where("n_entries = 0").count() > 0

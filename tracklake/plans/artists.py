@@ -24,18 +24,19 @@ def credits_with_lead(spark: SparkSession, root: str, fields: list[str], keep: l
         "item",
         "song_id",
         F.col("artist.id").alias("artist_id"),
-        (F.col("artist.id") == F.col("lead_id")).alias("is_lead"),
+        F.coalesce(F.col("artist.id") == F.col("lead_id"), F.lit(False)).alias("is_lead"),
     )
 
 
 def artist_song_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per credited artist: songs it leads, songs it appears on, playlists it reaches."""
     c = credits_with_lead(spark, root, [], ["playlist_id"])
-    return c.groupBy("artist_id").agg(
-        F.countDistinct(F.when(F.col("is_lead"), F.col("song_id"))).alias("n_lead"),
-        F.countDistinct("song_id").alias("n_any"),
-        F.countDistinct("playlist_id").alias("n_playlists"),
+    # One row for each song of an artist and one for each playlist leave the map tasks, not one for each credit.
+    songs = c.groupBy("artist_id", "song_id").agg(F.max("is_lead").alias("leads"))
+    songs = songs.groupBy("artist_id").agg(
+        F.count_if(F.col("leads") & F.col("song_id").isNotNull()).alias("n_lead"), F.count("song_id").alias("n_any")
     )
+    return songs.join(artist_playlist_reach(spark, root), "artist_id")
 
 
 def artist_playlist_reach(spark: SparkSession, root: str) -> DataFrame:
@@ -131,8 +132,9 @@ def artist_collab_components(spark: SparkSession, root: str) -> DataFrame:
     return labels.join(sizes, "component").select(F.col("id").alias("artist_id"), "component", "component_size")
 
 
-def approx_artist_reach(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct playlists crediting each artist (HyperLogLog++ sketches,
-    merged across partitions; relative standard deviation ``rsd``)."""
+def approx_artist_reach(spark: SparkSession, root: str, log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct playlists crediting each artist (HyperLogLog sketches with
+    ``2 ** log2_buckets`` buckets: a standard error of 0.8 % at 14).  The sketch of an
+    artist on few playlists stays small and exact."""
     c = credits_with_lead(spark, root, [], ["playlist_id"])
-    return c.groupBy("artist_id").agg(F.approx_count_distinct("playlist_id", rsd).alias("approx_playlists"))
+    return c.groupBy("artist_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("playlist_id", log2_buckets)).alias("approx_playlists"))

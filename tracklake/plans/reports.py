@@ -136,12 +136,12 @@ def song_popularity_scd2(spark: SparkSession, root: str) -> DataFrame:
     return popularity_versions(popularity_observations(spark, root))
 
 
-def approx_distinct_songs_per_playlist(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct songs each playlist ever held, with its exact page-row count."""
+def approx_distinct_songs_per_playlist(spark: SparkSession, root: str, log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct songs each playlist ever held (HyperLogLog sketches, standard error 0.8 %), with its exact page-row count."""
     pages = read_pages(spark, root, ["playlist_id", "items.track.id"])
     e = pages.select("playlist_id", F.posexplode_outer("items").alias("pos", "item"))
     return e.groupBy("playlist_id").agg(
-        F.approx_count_distinct("item.track.id", rsd).alias("approx_songs"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("item.track.id", log2_buckets)), F.lit(0)).cast("bigint").alias("approx_songs"),
         F.count_if(F.coalesce(F.col("pos") == 0, F.lit(True))).cast("bigint").alias("n_rows"),
     )
 

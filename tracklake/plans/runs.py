@@ -68,7 +68,9 @@ def playlist_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("item.is_local")).alias("n_local"),
         F.coalesce(F.sum("item.track.duration_ms"), F.lit(0)).cast("bigint").alias("total_ms"),
     )
-    return per.select(
+    # A latest snapshot without entries has its row too.
+    latest = latest_snapshot_per_playlist(spark, root).select("playlist_id", "run_id")
+    return latest.join(per, ["playlist_id", "run_id"], "left").fillna(0).select(
         "playlist_id",
         "run_id",
         "n_entries",
