@@ -22,7 +22,7 @@ def require_columns(df: DataFrame, names: list[str]) -> DataFrame:
     (case-sensitive), raised while the plan is built, before any job runs."""
     missing = [n for n in names if n not in df.columns]
     if missing:
-        raise ValueError(f"DataFrame missing required columns: {missing}")
+        raise ValueError(f"no column {missing} among {df.columns}")
     return df
 
 

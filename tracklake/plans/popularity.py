@@ -59,7 +59,7 @@ def song_features(spark: SparkSession, root: str) -> DataFrame:
         F.col("item.track.duration_ms").alias("duration_ms"),
         F.col("item.track.explicit").alias("explicit"),
         F.year(parse_date_text(F.col("item.track.album.release_date"))).alias("release_year"),
-        F.coalesce(F.size("item.track.artists"), F.lit(0)).alias("n_credits"),
+        F.when(F.col("item.track.artists").isNotNull(), F.size("item.track.artists")).otherwise(0).alias("n_credits"),
     )
     newest = keep_newest(
         rows.where("popularity IS NOT NULL"),

@@ -82,9 +82,9 @@ def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
     )
     return (
         refs.where(F.col("missing_id").isNotNull())
+        .distinct()
         .join(parents, ["ref_column", "missing_id"], "left_anti")
         .select("song_id", "ref_column", "missing_id")
-        .distinct()
     )
 
 

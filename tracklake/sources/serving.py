@@ -81,7 +81,7 @@ def jdbc_append(
     """
     options = dict(properties)
     options["batchsize"] = str(batch_size)
-    df.coalesce(partitions).write.jdbc(url, table, mode="append", properties=options)
+    df.repartition(partitions).write.jdbc(url, table, mode="append", properties=options)
 
 
 def keys_of(df: DataFrame, key: str, flag: str) -> DataFrame:
