@@ -3,9 +3,9 @@
 The parser cuts a page into lines, one for each block of text, and leaves out
 what its tags or names mark as something else than the article (menus, adverts,
 forms, reader comments and so on).  Each line has a ratio of text to tags.  The
-ratios are smoothed with a Gaussian, and a threshold parts dense lines from
-sparse ones.  A region (an article, or a container outside of one) with a dense
-line is content, with all its lines, the short ones too.
+ratios of a region (an article, or a container outside of one) are smoothed with
+a Gaussian, and a threshold parts dense lines from sparse ones.  A region with a
+dense line is content, with all its lines, the short ones too.
 """
 
 from __future__ import annotations
@@ -108,9 +108,13 @@ def main_text(page: str | None) -> str:
     if not lines:
         return ""
     ratio = np.array([len(text) / max(tags, 1) for text, tags, _ in lines])
-    weight = np.convolve(np.ones(len(lines)), _BELL)[2:-2]
-    smooth = np.convolve(ratio, _BELL)[2:-2] / weight
-    dense = {region for (_, _, region), ratio in zip(lines, smooth) if ratio >= min(smooth.mean(), 20)}
+    regions = np.array([region for _, _, region in lines])
+    dense = set()
+    for region in set(regions.tolist()):
+        own = ratio[regions == region]
+        smooth = np.convolve(own, _BELL)[2:-2] / np.convolve(np.ones(len(own)), _BELL)[2:-2]
+        if smooth.max() >= min(ratio.mean(), 20):
+            dense.add(region)
     return " ".join(text for text, _, region in lines if region in dense)
 
 
