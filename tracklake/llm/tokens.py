@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 #: Id that ends each document.
 END_ID = 1
 
+#: How byte-level vocabularies split a text into words.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+_BEYOND_LATIN = re.compile(r"[^\x00-\u024F\u2010-\u2027]")
+
 
 @lru_cache(maxsize=4)
 def _tokenizer(path: str):
@@ -20,21 +27,50 @@ def _tokenizer(path: str):
     return tokenizer
 
 
+@lru_cache(maxsize=4)
+def _byte_level(path: str):
+    """The same vocabulary for ``tiktoken``, which is over twice as fast, if it is a plain byte-level one; else nothing."""
+    with open(path, encoding="utf-8") as file:
+        parts = json.load(file)
+    splitter = parts["pre_tokenizer"] or {}
+    if parts["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter["use_regex"]:
+        return None
+    import tiktoken
+
+    # Byte-level files write printable bytes as themselves and the others, in order, as characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = {token["content"] for token in parts["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in parts["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+
+
 def token_ids(column, path: str, group_bytes: int = 1 << 20) -> Iterator:
     """Ids of every text of an Arrow column with ``END_ID`` after them, as unsigned 32-bit arrays.
 
     Strings of special tokens inside a text count as ordinary text.  A null
-    counts as an empty text.  About ``group_bytes`` of text are encoded at a time.
+    counts as an empty text.  About ``group_bytes`` of text are encoded at a
+    time.  Texts with characters beyond Latin ones are always left to
+    ``tokenizers``, whose tables of letters may be of another Unicode version.
     """
     import numpy as np
 
     from tracklake.llm.words import text_groups
 
-    tokenizer = _tokenizer(path)
+    tokenizer, fast = _tokenizer(path), _byte_level(path)
+    end = np.array([END_ID], "<u4")
     for start, stop, _, _ in text_groups(column, group_bytes):
         texts = [text or "" for text in column.slice(start, stop - start).to_pylist()]
-        for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array([*encoded.ids, END_ID], "<u4")
+        if fast:
+            for text in texts:
+                if _BEYOND_LATIN.search(text):
+                    yield np.array([*tokenizer.encode(text, add_special_tokens=False).ids, END_ID], "<u4")
+                else:
+                    yield np.concatenate([fast.encode_to_numpy(text, disallowed_special=()).astype("<u4"), end])
+        else:
+            for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                yield np.array([*encoded.ids, END_ID], "<u4")
 
 
 def tokenizer_file(name: str) -> str:
