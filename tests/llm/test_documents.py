@@ -9,10 +9,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from tracklake.llm import contamination, huffman, jaccard, packing, quality, suffixes
-from tracklake.llm.tokens import END_ID, tokenizer_file
+from tracklake.llm.tokens import END_ID, token_ids, tokenizer_file
 from tracklake.workspace import new_folder
 
 WORDS = [a + b for a in "ba ce di fo gu".split() for b in "l m n r s t é ß".split()]
@@ -151,8 +153,6 @@ def test_quality_tells_held_out_toxic_texts(spark, docs):
 
 
 def _ids(name, text):
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID]
 
@@ -205,3 +205,17 @@ def test_code_lengths_are_limited_and_complete():
 
 def test_tokenizer_folder_comes_from_the_environment():
     assert tokenizer_file("x.json") == os.path.join(os.environ["TOKENIZER_DIR"], "x.json")
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_are_those_of_the_tokenizers_library(name):
+    # Random texts made up for the test, most of them of Latin characters.
+    rng = random.Random(11)
+    characters = [chr(c) for c in (*range(0x250), *range(0x2010, 0x2028))] + [" ", "\n", "'", "'s", "a", "1", "\x85", "I"] * 40
+    texts = ["".join(rng.choices(characters, k=rng.randrange(40))) for _ in range(5000)]
+    texts += ["<|endoftext|> it's", "İx", "日本 x", None, "", "   a  "]
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    tokenizer.encode_special_tokens = True
+    found = token_ids(pa.array(texts), tokenizer_file(name))
+    for ids, text in zip(found, texts, strict=True):
+        assert ids.tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID], text

@@ -7,14 +7,30 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import category
+
+import numpy as np
 
 #: Id that ends each document.
 END_ID = 1
 
-#: How byte-level vocabularies split a text into words.
-BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Word patterns of the vocabulary files that can be split here: letters, numbers and white space stand for L, N and S.
+BYTE_LEVEL_WORDS = " ?[L]+|'s|'t|'re|'ve|'m|'ll|'d| ?[N]+| ?[^SLN]+|[S]+(?![^S])|[S]+"
+WORD_END_WORDS = "[L]+|'s|'t|'re|'ve|'m|'ll|'d|[N]|[^SLN]+"
+
+#: How a vocabulary file writes the second pattern.
+WORD_END_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+#: Characters that never combine, whose class is the same in every Unicode version and whose small letter is one of them.
+_LATIN = [chr(c) for c in (*range(0x250), *range(0x2010, 0x2028)) if c >= 0x2010 or max(chr(c).lower()) < "\u0250"]
+_BEYOND_LATIN = re.compile("[^" + re.escape("".join(_LATIN)) + "]")
+
+#: Vocabulary files write printable bytes as themselves and the others, in order, as characters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
-_BEYOND_LATIN = re.compile(r"[^\x00-\u024F\u2010-\u2027]")
+#: Words whose ids are kept at a time.
+KNOWN_WORDS = 1 << 18
 
 
 @lru_cache(maxsize=4)
@@ -27,50 +43,73 @@ def _tokenizer(path: str):
     return tokenizer
 
 
+class KnownWords(dict):
+    """Ids of single words as bytes; a word not seen yet is encoded when it is asked for."""
+
+    def __init__(self, model):
+        super().__init__()
+        self.model = model
+
+    def __missing__(self, word: str) -> bytes:
+        written = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        ids = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(written)])
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        if len(word) < 64:
+            self[word] = ids
+        return ids
+
+
+@lru_cache(maxsize=4)
+def _known_words(path: str) -> KnownWords:
+    return KnownWords(_tokenizer(path).model)
+
+
 @lru_cache(maxsize=4)
-def _byte_level(path: str):
-    """The same vocabulary for ``tiktoken``, which is over twice as fast, if it is a plain byte-level one; else nothing."""
+def _splitter(path: str) -> tuple | None:
+    """How to split a Latin text into the words that the vocabulary encodes one by one, if that is known; else nothing."""
     with open(path, encoding="utf-8") as file:
         parts = json.load(file)
-    splitter = parts["pre_tokenizer"] or {}
-    if parts["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter["use_regex"]:
+    split, normal = parts["pre_tokenizer"] or {}, parts["normalizer"]
+    steps = split.get("pretokenizers", [])
+    if normal is None and split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]:
+        pattern, lower = BYTE_LEVEL_WORDS, False
+    elif (
+        [step["type"] for step in (normal or {}).get("normalizers", [])] == ["NFC", "Replace", "Lowercase"]
+        and [step["type"] for step in steps] == ["Split", "ByteLevel"]
+        and steps[0]["pattern"] == {"Regex": WORD_END_SPLIT}
+        and not steps[1]["use_regex"]
+    ):
+        pattern, lower = WORD_END_WORDS, True
+    else:
         return None
-    import tiktoken
-
-    # Byte-level files write printable bytes as themselves and the others, in order, as characters from 256 on.
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {token["content"] for token in parts["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in parts["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+    letters, numbers = ("".join(c for c in _LATIN if category(c)[0] == kind) for kind in "LN")
+    classes = {"L": letters, "N": numbers, "S": "\t-\r \x85\xa0"}
+    return re.compile(re.sub("[LNS]", lambda found: classes[found[0]], pattern)), lower
 
 
 def token_ids(column, path: str, group_bytes: int = 1 << 20) -> Iterator:
     """Ids of every text of an Arrow column with ``END_ID`` after them, as unsigned 32-bit arrays.
 
     Strings of special tokens inside a text count as ordinary text.  A null
-    counts as an empty text.  About ``group_bytes`` of text are encoded at a
-    time.  Texts with characters beyond Latin ones are always left to
-    ``tokenizers``, whose tables of letters may be of another Unicode version.
+    counts as an empty text.  A word has the same ids wherever it stands, so
+    Latin texts are split here and each word is encoded once; that is several
+    times as fast.  Other texts are encoded whole, about ``group_bytes`` at a
+    time.
     """
-    import numpy as np
-
     from tracklake.llm.words import text_groups
 
-    tokenizer, fast = _tokenizer(path), _byte_level(path)
-    end = np.array([END_ID], "<u4")
+    tokenizer, splitter = _tokenizer(path), _splitter(path)
+    known, end = _known_words(path), np.array([END_ID], "<u4").tobytes()
     for start, stop, _, _ in text_groups(column, group_bytes):
-        texts = [text or "" for text in column.slice(start, stop - start).to_pylist()]
-        if fast:
-            for text in texts:
-                if _BEYOND_LATIN.search(text):
-                    yield np.array([*tokenizer.encode(text, add_special_tokens=False).ids, END_ID], "<u4")
-                else:
-                    yield np.concatenate([fast.encode_to_numpy(text, disallowed_special=()).astype("<u4"), end])
-        else:
-            for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                yield np.array([*encoded.ids, END_ID], "<u4")
+        for text in column.slice(start, stop - start).to_pylist():
+            text = text or ""
+            if splitter and not _BEYOND_LATIN.search(text):
+                words, lower = splitter
+                found = words.findall(text.lower() if lower else text)
+                yield np.frombuffer(b"".join([*map(known.__getitem__, found), end]), "<u4")
+            else:
+                yield np.array([*tokenizer.encode(text, add_special_tokens=False).ids, END_ID], "<u4")
 
 
 def tokenizer_file(name: str) -> str:
