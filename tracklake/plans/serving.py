@@ -8,13 +8,16 @@ before children.  Each decision is a left join with a key table, and the
 decided tables are written to the shared folder once, so the rows written and
 the rows reported are the same rows even if an executor is lost.
 
-``load`` then appends loaded rows parent-first, keeps rejected rows with
-their reason in a quarantine table, and records a marker per written table,
-so a stopped load resumes with the tables it had not written yet.
+``load`` then appends loaded rows parent-first and keeps rejected rows with
+their reason in a quarantine table.  It records where the decisions lie and
+each write that is done, so a load stopped at any point is completed by
+running it again: the decisions stay as they were, and rows that the stopped
+run had written already are not written twice.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +34,7 @@ from tracklake.sources.tables import read_known, read_landed
 
 @dataclass(frozen=True)
 class Serving:
-    """A serving namespace and the folder holding its tables, markers and quarantine."""
+    """A serving namespace and the folder holding its tables, load records and quarantine."""
 
     namespace: str
     folder: str
@@ -61,6 +64,7 @@ def _decide_table(
     serving: Serving,
     decided: dict[str, DataFrame],
     skip_known: bool,
+    folder: str,
 ) -> DataFrame:
     key, name = spec.key, spec.name_column
     rows = rows.join(store.keys_of(serving.table(spark, spec.name), key, "_loaded"), key, "left")
@@ -86,32 +90,36 @@ def _decide_table(
     rows = rows.select(
         *spec.column_names, "outcome", F.when(F.col("outcome") == "rejected", F.col("_reason")).alias("reason")
     )
-    return workspace.materialize(rows)
+    rows.write.parquet(f"{folder}/{spec.name}")
+    return _read_decisions(spark, spec, folder)
+
+
+def _read_decisions(spark: SparkSession, spec: model.TableSpec, folder: str) -> DataFrame:
+    return spark.read.schema(f"{spec.ddl()}, outcome string, reason string").parquet(f"{folder}/{spec.name}")
 
 
 def decide(
     spark: SparkSession,
     batch: dict[str, DataFrame],
     serving: Serving,
-    tables: list[str],
+    folder: str,
     skip_known: bool = False,
 ) -> dict[str, DataFrame]:
-    """Outcome and reason of every batch row of ``tables``.
+    """Outcome and reason of every batch row, written to ``folder``, which must be new.
 
     Tables without references (artists, albums) are decided together; a
     table with references is decided after its parents, against the serving
     parents plus the parent rows this batch loads.
     """
     decided: dict[str, DataFrame] = {}
-    specs = [s for s in model.SERVING_TABLES if s.name in tables]
-    roots = [s for s in specs if not s.references]
+    roots = [s for s in model.SERVING_TABLES if not s.references]
     results = workspace.run_together(
-        *[(lambda s=s: _decide_table(spark, s, batch[s.name], serving, decided, skip_known)) for s in roots]
+        *[(lambda s=s: _decide_table(spark, s, batch[s.name], serving, decided, skip_known, folder)) for s in roots]
     )
     decided.update({s.name: r for s, r in zip(roots, results)})
-    for spec in specs:
+    for spec in model.SERVING_TABLES:
         if spec.references:
-            decided[spec.name] = _decide_table(spark, spec, batch[spec.name], serving, decided, skip_known)
+            decided[spec.name] = _decide_table(spark, spec, batch[spec.name], serving, decided, skip_known, folder)
     return decided
 
 
@@ -127,20 +135,47 @@ def report(decided: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _marker(serving: Serving, batch_id: str, table: str) -> str:
-    return f"{serving.folder}/markers/{batch_id}/{table}"
+def finished_steps(spark: SparkSession, serving: Serving, batch_id: str) -> dict[str, str]:
+    """Steps of loading ``batch_id`` that are done: 'decided' with the decisions' folder, 'quarantine', and tables."""
+    try:
+        steps = spark.read.schema("step string, folder string").json(f"{serving.folder}/loads/{batch_id}")
+    except AnalysisException:
+        return {}
+    return {row["step"]: row["folder"] for row in steps.collect()}
+
 
+def _finish_step(spark: SparkSession, serving: Serving, batch_id: str, step: str, folder: str = "") -> None:
+    done = spark.createDataFrame([(step, folder)], "step string, folder string").coalesce(1)
+    done.write.mode("append").json(f"{serving.folder}/loads/{batch_id}")
 
-def written_tables(spark: SparkSession, serving: Serving, batch_id: str) -> set[str]:
-    """Tables of ``batch_id`` already appended, from their markers."""
-    done = set()
-    for spec in model.SERVING_TABLES:
+
+def quarantined(spark: SparkSession, serving: Serving) -> DataFrame:
+    """Rejected rows of all loads, as JSON, with the reason."""
+    schema = "row_key string, row string, reason string, batch_id string, table_name string"
+    return spark.read.schema(schema).parquet(f"{serving.folder}/quarantine")
+
+
+def _quarantine(spark: SparkSession, serving: Serving, batch_id: str, decided: dict[str, DataFrame], resumed: bool) -> None:
+    parts = [
+        df.where("outcome = 'rejected'").select(
+            F.col(model.TABLES_BY_NAME[name].key).alias("row_key"),
+            F.to_json(F.struct(*model.TABLES_BY_NAME[name].column_names)).alias("row"),
+            "reason",
+            F.lit(batch_id).alias("batch_id"),
+            F.lit(name).alias("table_name"),
+        )
+        for name, df in decided.items()
+    ]
+    rejected = parts[0]
+    for part in parts[1:]:
+        rejected = rejected.unionByName(part)
+    if resumed:
         try:
-            spark.read.schema("batch_id string, table_name string").json(_marker(serving, batch_id, spec.name))
-            done.add(spec.name)
+            before = workspace.materialize(quarantined(spark, serving).where(F.col("batch_id") == batch_id))
+            rejected = rejected.exceptAll(before)
         except AnalysisException:
-            pass
-    return done
+            pass  # Nothing was ever rejected here.
+    rejected.write.mode("append").partitionBy("batch_id", "table_name").parquet(f"{serving.folder}/quarantine")
 
 
 def load(
@@ -154,41 +189,38 @@ def load(
 ) -> DataFrame:
     """Check and append a normalized batch, parents before children.
 
-    Tables already written for ``batch_id`` are skipped, so a stopped load
-    resumes where it stopped.  ``tables`` limits this call to some tables.
-    With ``strict`` any rejected row fails the run before anything is
-    written.  Write errors propagate.  Returns the decisions of this call.
+    A load that stopped, at whatever point, is completed by calling this again
+    with its ``batch_id``: the first decisions hold, and only what is missing
+    is written.  ``tables`` limits the tables that this call appends to.  With
+    ``strict`` any rejected row fails the run before anything is written.
+    Write errors propagate.  One load may run on a serving folder at a time.
+    Returns the decisions on the whole batch.
     """
-    wanted = [t for t in (tables or [s.name for s in model.SERVING_TABLES]) if t not in written_tables(spark, serving, batch_id)]
-    decided = decide(spark, batch, serving, wanted, skip_known)
-    if not decided:
-        return spark.createDataFrame([], "table_name string, row_key string, outcome string, reason string")
+    done = finished_steps(spark, serving, batch_id)
+    resumed = "decided" in done
+    if resumed:
+        decided = {spec.name: _read_decisions(spark, spec, done["decided"]) for spec in model.SERVING_TABLES}
+    else:
+        folder = f"{serving.folder}/decisions/{uuid.uuid4().hex}"
+        decided = decide(spark, batch, serving, folder, skip_known)
     if strict:
         bad = report(decided).where("outcome = 'rejected'").limit(1).collect()
         if bad:
             raise ValueError(f"batch {batch_id} breaks {bad[0]['reason']} on {bad[0]['table_name']} {bad[0]['row_key']}")
-    rejected = [
-        df.where("outcome = 'rejected'").select(
-            F.lit(name).alias("table_name"),
-            F.col(model.TABLES_BY_NAME[name].key).alias("row_key"),
-            F.to_json(F.struct(*model.TABLES_BY_NAME[name].column_names)).alias("row"),
-            "reason",
-        )
-        for name, df in decided.items()
-    ]
-    quarantine = rejected[0]
-    for part in rejected[1:]:
-        quarantine = quarantine.unionByName(part)
-    quarantine.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id", "table_name").parquet(
-        f"{serving.folder}/quarantine"
-    )
+    if not resumed:
+        _finish_step(spark, serving, batch_id, "decided", folder)
+    if "quarantine" not in done:
+        _quarantine(spark, serving, batch_id, decided, resumed)
+        _finish_step(spark, serving, batch_id, "quarantine")
     for spec in model.SERVING_TABLES:
-        if spec.name not in decided:
+        if spec.name in done or (tables and spec.name not in tables):
             continue
-        store.append(decided[spec.name].where("outcome = 'loaded'"), serving.namespace, spec.name)
-        spark.createDataFrame([(batch_id, spec.name)], "batch_id string, table_name string").write.mode(
-            "overwrite"
-        ).json(_marker(serving, batch_id, spec.name))
+        rows = decided[spec.name].where("outcome = 'loaded'")
+        if resumed:
+            # No loaded key was served when it was decided, so those served now are from the stopped run.
+            rows = workspace.materialize(rows.join(serving.table(spark, spec.name).select(spec.key), spec.key, "left_anti"))
+        store.append(rows, serving.namespace, spec.name)
+        _finish_step(spark, serving, batch_id, spec.name)
     return report(decided)
 
 
