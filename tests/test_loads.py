@@ -65,3 +65,10 @@ def test_a_load_stopped_after_any_write_is_completed(spark, monkeypatch, strict)
             _stop_after(patch, n)
             serving.load(spark, batch, srv, "x", strict)
         assert _state(spark, srv, serving.load(spark, batch, srv, "x", strict)) == whole, n
+
+
+def test_the_increment_mark_keeps_microseconds(spark):
+    state = workspace.new_folder(spark, "test-mark")
+    docs = spark.sql("SELECT 7L AS doc_uid, 'x' AS path, timestamp '2024-01-02 03:04:05.123456' AS landed_at, '{\"items\":[]}' AS body")
+    serving.normalize_increment(spark, docs, state)
+    assert serving.last_commit(spark, state)["mark_at"] == docs.first()["landed_at"]

@@ -113,6 +113,35 @@ def explicit_share_per_playlist(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def playlist_membership(spark: SparkSession, root: str) -> DataFrame:
+    """When each song entered and left each playlist: one row per unbroken stay over its complete runs.
+
+    ``gone_at`` is the first fetch of the run that no longer has the song, or
+    null while the song is still there.
+    """
+    runs, chosen = R.complete_run_pages(spark, root, latest_only=False)
+    order = Window.partitionBy("playlist_id").orderBy("first_fetched_at", "run_id")
+    runs = runs.select(
+        "run_id",
+        F.row_number().over(order).alias("seq"),
+        F.col("first_fetched_at").alias("seen_at"),
+        F.lead("first_fetched_at").over(order).alias("next_at"),
+    )
+    e = R.selected_entries(spark, root, chosen, ["items.track.id"])
+    held = e.select("playlist_id", "run_id", F.col("item.track.id").alias("song_id")).where("song_id IS NOT NULL").distinct()
+    song = Window.partitionBy("playlist_id", "song_id")
+    # Within a stay, run numbers grow in step with row numbers.
+    held = held.join(runs, "run_id").withColumn("shift", F.col("seq") - F.row_number().over(song.orderBy("seq")))
+    stays = held.groupBy("playlist_id", "song_id", "shift").agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        F.min("seen_at").alias("seen_from"),
+        F.max("seen_at").alias("seen_to"),
+        F.max_by("next_at", "seq").alias("gone_at"),
+    )
+    stay = F.row_number().over(song.orderBy("shift")).alias("stay")
+    return stays.select("playlist_id", "song_id", stay, "n_runs", "seen_from", "seen_to", "gone_at")
+
+
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """Songs added to or removed from each playlist between consecutive complete runs."""
     runs, chosen = R.complete_run_pages(spark, root, latest_only=False)

@@ -361,11 +361,13 @@ def playlist_etl_run(spark: SparkSession, root: str) -> DataFrame:
 
 # One committed increment: its number, the last (landed_at, doc_uid) it covered, its tables.
 COMMIT = "seq long, mark_at timestamp, mark_uid bigint, version string"
+# JSON keeps milliseconds only, unless told otherwise.
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def _commits(spark: SparkSession, state: str) -> DataFrame | None:
     try:
-        return spark.read.schema(COMMIT).json(f"{state}/commits/*")
+        return spark.read.schema(COMMIT).option("timestampFormat", MICROSECONDS).json(f"{state}/commits/*")
     except AnalysisException:
         return None
 
@@ -415,7 +417,7 @@ def normalize_increment(spark: SparkSession, landed: DataFrame, state: str, upto
         mark = scanned.agg(F.max(F.struct("landed_at", "doc_uid")).alias("m")).first()["m"]
         if mark is None:
             mark = (last["mark_at"], last["mark_uid"]) if last is not None else (None, None)
-        spark.createDataFrame([(seq, mark[0], mark[1], version)], COMMIT).write.json(
+        spark.createDataFrame([(seq, mark[0], mark[1], version)], COMMIT).write.option("timestampFormat", MICROSECONDS).json(
             f"{state}/commits/{seq}"
         )
     return version
