@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tracklake.functions import first_artist_id, parse_date_text
 from tracklake.operators.entries import explode_credits, explode_items
 from tracklake.operators.graph import connected_components
-from tracklake.sources.tables import read_pages
+from tracklake.sources.tables import read_known, read_pages
 
 
 def credits_with_lead(spark: SparkSession, root: str, fields: list[str], keep: list[str]) -> DataFrame:
@@ -138,3 +138,26 @@ def approx_artist_reach(spark: SparkSession, root: str, log2_buckets: int = 14)
     artist on few playlists stays small and exact."""
     c = credits_with_lead(spark, root, [], ["playlist_id"])
     return c.groupBy("artist_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("playlist_id", log2_buckets)).alias("approx_playlists"))
+
+
+def artist_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Each served artist with its songs, albums, playing time, popularity, release span and most popular song."""
+    songs = read_known(spark, root, "song").where("artist_id IS NOT NULL")
+    # Popular songs first, songs without popularity last, ties by id.
+    rank = F.struct(F.col("popularity").isNull().alias("unknown"), (-F.col("popularity")).alias("p"), "song_id")
+    per_song = songs.groupBy("artist_id").agg(
+        F.count(F.lit(1)).alias("n_songs"),
+        F.sum("duration_ms").alias("total_ms"),
+        F.avg(F.col("popularity").cast("double")).alias("avg_popularity"),
+        F.min(rank)["song_id"].alias("top_song_id"),
+    )
+    albums = songs.select("artist_id", "album_id").where("album_id IS NOT NULL").distinct()
+    released = read_known(spark, root, "album").groupBy("album_id").agg(F.min("release_date").alias("lo"), F.max("release_date").alias("hi"))
+    per_album = albums.join(released, "album_id", "left").groupBy("artist_id").agg(
+        F.count(F.lit(1)).alias("n_albums"), F.min("lo").alias("first_release"), F.max("hi").alias("last_release")
+    )
+    known = read_known(spark, root, "artist").select("artist_id", "artist_name")
+    found = known.join(per_song, "artist_id", "left").join(per_album, "artist_id", "left")
+    return found.fillna(0, ["n_songs", "n_albums", "total_ms"]).select(
+        "artist_id", "artist_name", "n_songs", "n_albums", "total_ms", "avg_popularity", "first_release", "last_release", "top_song_id"
+    )

@@ -113,6 +113,19 @@ def explicit_share_per_playlist(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def assemble_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every fetch run's entries in order, numbered from 0 without gaps, one copy of each page used.
+
+    Incomplete runs are there too; ``complete`` tells them apart.
+    """
+    resolved = workspace.materialize(R.resolve_pages(R.read_copies(spark, root)))
+    audit = R.run_audit(resolved).select("run_id", "complete")
+    e = R.selected_entries(spark, root, R.chosen_pages(resolved, audit), ["items.track.id"], numbered=True)
+    return workspace.join_bounded(e, audit, "run_id").select(
+        "run_id", "entry_no", "playlist_id", "page_uid", "pos", F.col("item.track.id").alias("song_id"), "complete"
+    )
+
+
 def playlist_membership(spark: SparkSession, root: str) -> DataFrame:
     """When each song entered and left each playlist: one row per unbroken stay over its complete runs.
 
