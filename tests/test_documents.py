@@ -8,7 +8,7 @@ import json
 
 from tracklake import workspace
 from tracklake.plans import normalize
-from tracklake.sources.documents import read_document_files, scan_documents
+from tracklake.sources.documents import field_profile, read_document_files, scan_documents
 
 # Made up for the test: seven entries covering a full entry, a conflicting
 # duplicate, empty credits, NULL credits, a NULL track, a track without ids,
@@ -191,3 +191,28 @@ def test_normalize_files_replaces_the_tables(spark, tmp_path):
     (raw / "a.json").write_text(json.dumps({"items": EDGE["items"][:1]}, indent=1))
     tables = normalize.read_tables(spark, normalize.normalize_files(spark, str(raw / "a.json"), out))
     assert [r.song_id for r in tables["song"].collect()] == ["t1"]
+
+
+def test_field_profile_counts_every_path_and_type(spark):
+    # Made-up documents; the last one is not valid.
+    bodies = [
+        '{"items":[{"track":{"id":"a","new":[1,2.5,true]}},null],"Extra":{}}',
+        ' {"items":[{"track":null}],"Extra":"x"}\n',
+        '{"other":1}',
+    ]
+    days = [dt.datetime(2024, 1, n + 1, 2, 3, 4, 567891) for n in range(3)]
+    found = field_profile(spark.createDataFrame(list(zip(days, bodies)), "landed_at timestamp, body string"))
+    assert {(r.path, r.json_type): (r.n_values, r.n_docs, r.first_landed_at, r.last_landed_at) for r in found.collect()} == {
+        ("items", "array"): (2, 2, days[0], days[1]),
+        ("items[]", "object"): (2, 2, days[0], days[1]),
+        ("items[]", "null"): (1, 1, days[0], days[0]),
+        ("items[].track", "object"): (1, 1, days[0], days[0]),
+        ("items[].track", "null"): (1, 1, days[1], days[1]),
+        ("items[].track.id", "string"): (1, 1, days[0], days[0]),
+        ("items[].track.new", "array"): (1, 1, days[0], days[0]),
+        ("items[].track.new[]", "number"): (2, 1, days[0], days[0]),
+        ("items[].track.new[]", "boolean"): (1, 1, days[0], days[0]),
+        ("Extra", "object"): (1, 1, days[0], days[0]),
+        ("Extra", "string"): (1, 1, days[1], days[1]),
+        ("", "number"): (1, 1, days[1], days[1]),
+    }

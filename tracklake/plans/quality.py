@@ -11,6 +11,7 @@ from tracklake.functions import first_artist_id, link_to_id, parse_date_text
 from tracklake.operators.constraints import foreign_key_violations, primary_key_violations
 from tracklake.operators.entries import explode_credits, explode_items
 from tracklake.plans.normalize import songs_from_pages
+from tracklake.sources.documents import field_profile
 from tracklake.sources.tables import read_known, read_landed, read_links, read_pages
 
 
@@ -283,3 +284,8 @@ def serving_integrity(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def raw_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of the landed raw documents by path and type, to notice when the source changes its schema."""
+    return field_profile(read_landed(spark, root, ["landed_at", "body"]))
