@@ -197,7 +197,7 @@ def test_field_profile_counts_every_path_and_type(spark):
     # Made-up documents; the last one is not valid.
     bodies = [
         '{"items":[{"track":{"id":"a","new":[1,2.5,true]}},null],"Extra":{}}',
-        ' {"items":[{"track":null}],"Extra":"x"}\n',
+        ' {"items":[{"track":null}],"Extra":"x","":0}\n',
         '{"other":1}',
     ]
     days = [dt.datetime(2024, 1, n + 1, 2, 3, 4, 567891) for n in range(3)]
