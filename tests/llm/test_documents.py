@@ -93,6 +93,26 @@ def test_repeated_passages(docs):
     assert suffixes.repeated_passages(docs([])).count() == 0
 
 
+def test_passages_whose_first_holder_lacks_a_part(docs):
+    rows = []
+    for case in range(40):
+        passage = words(prose(1000 + case, 51 + case % 3 * 4))
+        # The first document has all but the outer words, or one word changed.
+        first = passage[1:-1] if case % 2 else [*passage[: case + 5], "changed", *passage[case + 6 :]]
+        for k, part in enumerate([first, passage, passage, passage]):
+            around = [words(prose(2000 + 10 * case + k + side, 30)) for side in (0, 5)]
+            rows.append((10 * case + k, " ".join(around[0] + part + around[1])))
+    seen, want = set(), collections.defaultdict(set)
+    for i, text in rows:
+        w = words(text)
+        for k in range(len(w) - 49):
+            if tuple(w[k : k + 50]) in seen:
+                want[i].update(range(k, k + 50))
+            seen.add(tuple(w[k : k + 50]))
+    found = {r.doc_id: set(range(r.first_word, r.end_word)) for r in suffixes.repeated_passages(docs(rows)).collect()}
+    assert found == want and all(10 * case + k in found for case in range(40) for k in (2, 3))
+
+
 def test_contamination(spark, docs):
     tests = [(1, prose(2, 60)), (2, "Short, test!"), (3, None), (4, "..."), (5, prose(2, 60)), (None, BASE)]
     tests = [(i, t) for i, t in tests]

@@ -4,9 +4,10 @@ Of all suffixes (the text from some word on) only a few are kept: in every
 stretch of ``WINDOW`` word positions, the one whose first ``KEY_WORDS`` words
 have the least hash.  The choice depends on the words alone, so a passage of
 ``KEY_WORDS + WINDOW - 1`` words keeps the same suffix wherever it stands.
-Kept suffixes that begin with the same words are neighbours in sorted order;
-each is compared with the first of them, by document and position, and the
-match is extended word by word to the left and to the right.
+Kept suffixes that begin with the same words are neighbours in sorted order.
+Around them, every window of ``MIN_WORDS`` words is compared with the first of
+its equals, by document and position.  The first holder of a few common words
+need not hold the whole passage, so they decide only where to look.
 """
 
 from __future__ import annotations
@@ -43,8 +44,12 @@ def sparse_suffixes(docs: DataFrame) -> DataFrame:
     return over_texts(docs.filter("doc_id IS NOT NULL"), "doc_id", "text", "doc_id long, key long, word long", work)
 
 
-def _contexts(docs: DataFrame, points: DataFrame) -> DataFrame:
-    """The ``WINDOW`` words before and from each point (``doc_id``, ``word``), nearest first, as 64-bit hashes."""
+def _windows_at(docs: DataFrame, points: DataFrame, size: int) -> DataFrame:
+    """Hashes of the windows of ``size`` words that begin at most ``WINDOW`` - 1 words before a point (``doc_id``, ``word``) or there.
+
+    One row for each point, with the first word of its first window; a window
+    near several points goes to the first of them.
+    """
     asked = points.groupBy("doc_id").agg(F.sort_array(F.collect_set("word")).alias("words"))
     texts = join_bounded(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), asked, "doc_id", max_rows=1_000_000)
 
@@ -54,22 +59,29 @@ def _contexts(docs: DataFrame, points: DataFrame) -> DataFrame:
         for batch in batches:
             for first, stop, data, at in text_groups(batch.column(1)):
                 texts = Texts(data, at)
-                # Zeros stand for what lies outside of a text and match nothing.
-                codes = np.concatenate([texts.bytes_hash.of(texts.starts, texts.ends) | np.uint64(1), [np.uint64(0)]])
+                _, hashes, owner = texts.windows(size)
+                begin = np.searchsorted(owner, np.arange(len(texts) + 1))
                 points = batch.column(2).slice(first, stop - first)
                 text = np.repeat(np.arange(len(texts)), points.value_lengths().to_numpy())
                 word = points.flatten().to_numpy()
-                here, low, high = (word + texts.first[text])[:, None], texts.first[text][:, None], texts.first[text + 1][:, None]
-                before, after = here - 1 - np.arange(WINDOW), here + np.arange(WINDOW)
-                before = codes[np.where(before >= low, before, -1)]
-                after = codes[np.where(after < high, after, -1)]
+                low = np.maximum(word - WINDOW + 1, 0)
+                next_one = np.flatnonzero(text[1:] == text[:-1]) + 1
+                low[next_one] = np.maximum(low[next_one], word[next_one - 1] + 1)
+                n = np.minimum(word + 1, np.diff(begin)[text]) - low
+                text, low, n = text[n > 0], low[n > 0], n[n > 0]
+                offsets = np.concatenate([[0], np.cumsum(n)])
+                taken = hashes[np.repeat(begin[text] + low - offsets[:-1], n) + np.arange(offsets[-1])]
+                windows = pa.ListArray.from_arrays(offsets.astype(np.int32), taken.view(np.int64))
                 ids = batch.column(0).slice(first, stop - first).take(pa.array(text))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(word), pa.array([x.tobytes() for x in before], pa.binary()), pa.array([x.tobytes() for x in after], pa.binary())],
-                    ["doc_id", "word", "before", "after"],
-                )
+                yield pa.RecordBatch.from_arrays([ids, pa.array(low), windows], ["doc_id", "word", "windows"])
+
+    return texts.select("doc_id", "text", "words").mapInArrow(read, "doc_id long, word long, windows array<long>")
 
-    return texts.select("doc_id", "text", "words").mapInArrow(read, "doc_id long, word long, before binary, after binary").dropDuplicates(["doc_id", "word"])
+
+def _later(places: DataFrame, firsts: DataFrame, key: str) -> DataFrame:
+    """``places`` whose ``key`` an earlier place has too, with the document of the first one as ``other``."""
+    shared = materialize(firsts.filter("n > 1").select(key, "first.doc_id", "first.word").toDF(key, "other", "there"))
+    return places.join(shared, key).filter("struct(doc_id, word) > struct(other, there)")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -85,42 +97,18 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     if min_words < MIN_WORDS:
         raise ValueError(f"passages of under {MIN_WORDS} words may keep no common suffix")
     suffixes = materialize(sparse_suffixes(docs))
-    firsts = suffixes.groupBy("key").agg(F.min(F.struct("doc_id", "word")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    later = suffixes.join(firsts, "key").filter("struct(doc_id, word) > first")
-    later = later.select("doc_id", "word", F.col("first.doc_id").alias("other"), (F.col("word") - F.col("first.word")).alias("shift"))
-
-    # Suffixes that follow each other in both texts without a gap are one match.
-    in_order = Window.partitionBy("doc_id", "other", "shift").orderBy("word")
-    begins = F.coalesce(F.col("word") > F.lag("word").over(in_order) + KEY_WORDS, F.lit(True)).cast("int")
-    runs = later.distinct().withColumn("begins", begins).withColumn("run", F.sum("begins").over(in_order))
-    runs = materialize(
-        runs.groupBy("doc_id", "other", "shift", "run").agg(F.min("word").alias("low"), (F.max("word") + KEY_WORDS).alias("high"))
-    )
-
-    ends = runs.select("*", F.explode(F.array("low", "high")).alias("word"))
-    there = F.col("word") - F.col("shift")
-    points = ends.select("doc_id", "word").union(ends.select(F.col("other"), there)).distinct()
-    contexts = materialize(_contexts(docs, points))
-    theirs = contexts.select(F.col("doc_id").alias("other"), F.col("word").alias("there"), F.col("before").alias("before2"), F.col("after").alias("after2"))
-    both = ends.withColumn("there", there).join(contexts, ["doc_id", "word"]).join(theirs, ["other", "there"])
-
-    def extend(batches):
-        import pyarrow as pa
-
-        def common(a, b):
-            a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(-1, WINDOW) for x in (a, b))
-            return np.cumprod((a == b) & (a != 0), axis=1).sum(axis=1)
-
-        for batch in batches:
-            if batch.num_rows:
-                doc, other, low, high, word, *sides = batch.columns
-                low, high, word = low.to_numpy(), high.to_numpy(), word.to_numpy()
-                left = np.where(word == low, low - common(sides[0], sides[1]), low)
-                right = np.where(word == high, high + common(sides[2], sides[3]), high)
-                yield pa.RecordBatch.from_arrays([doc, other, pa.array(left), pa.array(right)], ["doc_id", "other", "low", "high"])
-
-    matches = both.select("doc_id", "other", "low", "high", "word", "before", "before2", "after", "after2").mapInArrow(
-        extend, "doc_id long, other long, low long, high long"
+    common = materialize(suffixes.groupBy("key").count().filter("count > 1").select("key"))
+    points = suffixes.join(common, "key", "left_semi").select("doc_id", "word")
+    rows = materialize(_windows_at(docs, points, min_words).withColumn("row", F.xxhash64("windows")))
+
+    # Of equal rows of windows the later ones are repeats as a whole; only the first one's windows are looked up singly.
+    firsts = materialize(rows.groupBy("row").agg(F.min(F.struct("doc_id", "word", "windows")).alias("first"), F.count("*").alias("n")))
+    whole = _later(rows.select("row", "doc_id", "word", F.size("windows").alias("size")), firsts, "row")
+    single = firsts.select("first.doc_id", "first.word", F.posexplode("first.windows").alias("at", "window"))
+    single = single.select("window", "doc_id", (F.col("word") + F.col("at")).alias("word"))
+    parts = _later(single, single.groupBy("window").agg(F.min(F.struct("doc_id", "word")).alias("first"), F.count("*").alias("n")), "window")
+    matches = whole.drop("row").unionByName(parts.drop("window").withColumn("size", F.lit(1))).select(
+        "doc_id", "other", F.col("word").alias("low"), (F.col("word") + F.col("size") + min_words - 1).alias("high")
     )
 
     # Matches of one text that touch are one stretch.
@@ -131,7 +119,6 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         stretches.groupBy("doc_id", "stretch")
         .agg(F.min("low").alias("first_word"), F.max("high").alias("end_word"), F.min("other").alias("earlier_doc_id"))
         .select("doc_id", "first_word", "end_word", (F.col("end_word") - F.col("first_word")).alias("n_words"), "earlier_doc_id")
-        .filter(F.col("n_words") >= min_words)
     )
 
 
