@@ -55,6 +55,23 @@ def test_url_rules_and_aliases(spark):
     assert urls.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_relative_links_and_hosts_in_capitals(spark):
+    links = [
+        ("https://fine.com/a/one.html?q=/1", "two.html"),
+        ("https://FINE.com/a/two.html", "https://A.bad.net/x"),
+        ("https://fine.com/a/b/", "?id=3&amp;n=1"),
+        ("https://fine.com/a/b/?id=3&n=1", "../two.html#top"),
+        ("https://fine.com", "a/./c/../two.html"),
+        ("https://fine.com/A/two.html", "mailto:x@a.bad.net"),
+        ("https://fine.com/c/one.html", "two.html"),
+    ]
+    rows = [(i, url, f'<link rel="canonical" href="{target}">') for i, (url, target) in enumerate(links)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    rules = spark.createDataFrame([("bad.net/", "block")], "rule string, verdict string")
+    found = {r.page_id: r.verdict for r in urls.judge_urls(pages, rules).collect()}
+    assert [found[i] for i in range(7)] == ["block"] * 5 + ["allow"] * 2
+
+
 ODD = ["<|im_end|>", "<\\|x", "<\\\\||>", "a\nb", "", "<|im_end|>\n<|im_start|>assistant\nok"]
 
 

@@ -60,16 +60,33 @@ def page_links(pages: DataFrame) -> DataFrame:
         F.regexp_extract(refresh, r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1),
     )
     found = pages.filter("url IS NOT NULL").select("url", F.explode(F.array_except(targets, F.array(F.lit("")))).alias("target"))
-    site = F.regexp_extract("url", r"^[^:/?#]+://[^/?#]*", 0)
-    target = F.when(F.col("target").startswith("//"), F.concat(F.regexp_extract("url", r"^[^:/?#]+:", 0), "target")).when(
-        F.col("target").startswith("/"), F.concat(site, "target")
-    ).otherwise(F.col("target"))
-    return found.select(address(F.col("url")).alias("src"), address(F.regexp_replace(target, "&amp;", "&")).alias("dst")).filter("instr(dst, '://') > 0")
+    target = F.regexp_replace("target", "&amp;", "&")
+    upto = lambda pattern: F.concat(F.regexp_extract("url", pattern, 0), target)
+    site = r"^[^:/?#]+://[^/?#]*"
+    resolved = (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), upto(r"^[^:/?#]+:"))
+        .when(target.startswith("/"), upto(site))
+        .when(target.rlike(r"^[?#]"), upto(r"^[^?#]*"))
+        .when(path_of(F.col("url")) == "", F.concat(F.regexp_extract("url", site, 0), F.lit("/"), target))
+        .otherwise(upto(r"^[^?#]*/"))
+    )
+    return found.select(address(F.col("url")).alias("src"), address(resolved).alias("dst")).filter(F.col("dst").rlike(r"^[^:/?#]+://"))
 
 
 def address(url: Column) -> Column:
-    """A URL without its fragment."""
-    return F.substring_index(url, "#", 1)
+    """A URL without its fragment, with scheme and host in lower case and without ``.`` and ``..`` in its path."""
+    part = lambda i: F.regexp_extract(F.substring_index(url, "#", 1), r"^([^:/?]+://[^/?]*)?([^?]*)([\s\S]*)$", i)
+    names = F.split(F.regexp_replace(part(2), r"(/\.\.?)$", "$1/"), "/")
+    walked = F.aggregate(
+        F.slice(names, 2, F.size(names)),
+        F.array().cast("array<string>"),
+        lambda done, name: F.when(name == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(name == ".", done)
+        .otherwise(F.concat(done, F.array(name))),
+    )
+    path = F.when(part(2).rlike(r"^/(.*/)?\.\.?(/|$)"), F.concat(F.lit("/"), F.array_join(walked, "/"))).otherwise(part(2))
+    return F.concat(F.translate(part(1), string.ascii_uppercase, string.ascii_lowercase), path, part(3))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
