@@ -60,6 +60,11 @@ class RunningHash:
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
 
+def hashed_bytes(data: np.ndarray, case: np.ndarray = SAME_CASE) -> RunningHash:
+    """Hashes of any stretch of some bytes; ``case`` says which byte each one counts as."""
+    return RunningHash(_BYTE_CODES[case[data]], _BYTE_POWERS)
+
+
 class Texts:
     """Some texts, split into words.
 
@@ -89,7 +94,7 @@ class Texts:
     @property
     def bytes_hash(self) -> RunningHash:
         if self._bytes is None:
-            self._bytes = RunningHash(_BYTE_CODES[self.case[self.data]], _BYTE_POWERS)
+            self._bytes = hashed_bytes(self.data, self.case)
         return self._bytes
 
     @property
