@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tracklake.llm.contamination import contamination
 from tracklake.llm.jaccard import near_duplicates
 from tracklake.llm.packing import pack_texts
-from tracklake.llm.quality import fit_quality, judge_quality
+from tracklake.llm.quality import fit_quality, is_kept
 from tracklake.llm.suffixes import cut_passages, repeated_passages
 from tracklake.llm.tokens import tokenizer_file
 from tracklake.workspace import materialize
@@ -26,15 +26,22 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    judged = judge_quality(docs, fit_quality(docs, _table(spark, sf_dir, "labels")))
-    return docs.join(judged.filter("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Documents that pass the quality rules. Each row is judged by its own text, whatever its id."""
+    return docs.where(is_kept("text", fit_quality(docs, _table(spark, sf_dir, "labels"))))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
+    """One document of each group of near copies, the one with the smallest id.
+
+    Of equal rows one stays.  A row without an id stays unless it equals another one.
+    """
     copies = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    again = materialize(docs.groupBy(F.col("doc_id").alias("_again")).count().where("count > 1").select("_again"))
+    if again.isEmpty():
+        return left
+    same = left["doc_id"].eqNullSafe(again["_again"])
+    return left.join(again, same, "left_anti").unionByName(left.join(again, same, "left_semi").distinct())
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,9 +15,11 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklake.llm.ranges import id_ranges, range_number
 from tracklake.llm.tokens import token_ids, tokenizer_file
 from tracklake.workspace import new_folder
 
@@ -94,6 +96,14 @@ class Code:
         return found.T[np.arange(len(found)) < sizes[:, None]]
 
 
+def _add(counts: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """Sum of two arrays of counts, of which one may be shorter."""
+    if len(more) > len(counts):
+        counts, more = more.copy(), counts
+    counts[: len(more)] += more
+    return counts
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> None:
     """Encode all texts and write their ids to ``folder`` in ascending order of ``doc_id``.
 
@@ -103,60 +113,56 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> None:
     spark = docs.sparkSession
     staged = new_folder(spark, "token-ids")
 
-    def encode(batches):
-        import pyarrow as pa
+    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("ids", pa.binary()), ("counts", pa.binary())])
 
+    def encode(batches):
+        """Ids of each text, and after them one row with how often each id occurs in the partition."""
+        counts = np.zeros(1, np.int64)
         for batch in batches:
             done, size = [], 0
             for key, ids in zip(batch.column(0).to_pylist(), token_ids(batch.column(1), tokenizer)):
-                done.append((key, len(ids), ids.tobytes()))
+                done.append((key, ids))
                 size += len(ids)
                 if size > BLOCK_IDS:
-                    yield pa.RecordBatch.from_pylist([dict(zip(("doc_id", "n", "ids"), row)) for row in done], schema)
+                    counts = _add(counts, np.bincount(np.concatenate([ids for _, ids in done])))
+                    yield rows(done)
                     done, size = [], 0
             if done:
-                yield pa.RecordBatch.from_pylist([dict(zip(("doc_id", "n", "ids"), row)) for row in done], schema)
+                counts = _add(counts, np.bincount(np.concatenate([ids for _, ids in done])))
+                yield rows(done)
+        yield pa.RecordBatch.from_pylist([{"counts": counts.tobytes()}], schema)
 
-    import pyarrow as pa
+    def rows(done):
+        columns = [[key for key, _ in done], [len(ids) for _, ids in done], [ids.tobytes() for _, ids in done], [None] * len(done)]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
 
-    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("ids", pa.binary())])
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    texts.mapInArrow(encode, "doc_id long, n long, ids binary").write.option("compression", "zstd").parquet(staged)
-    ids = spark.read.parquet(staged)
+    texts.mapInArrow(encode, "doc_id long, n long, ids binary, counts binary").write.option("compression", "zstd").parquet(staged)
+    staged = spark.read.parquet(staged)
+    ids = staged.where("counts IS NULL").drop("counts")
 
     def count(batches):
-        import pyarrow as pa
-
         counts = np.zeros(1, np.int64)
         for batch in batches:
             for some in batch.column(0):
-                more = np.bincount(np.frombuffer(some.as_buffer(), "<u4"))
-                if len(more) > len(counts):
-                    more, counts = counts, more
-                counts[: len(more)] += more
+                counts = _add(counts, np.frombuffer(some.as_buffer(), np.int64))
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
 
-    counted = ids.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counted = staged.select("counts").where("counts IS NOT NULL").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 1, np.int64)
     counts[counted["id"]] = counted["n"]
     lengths = code_lengths(counts)
     spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").coalesce(1).write.parquet(f"{folder}/code")
 
-    # Ranges of document ids with about as many ids each, and how many ids come before each range.
+    # Ranges of document ids, and how many ids come before each range.
     n_parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), int(counts.sum() // BLOCK_IDS) + 1))
-    bounds = sorted(set(ids.filter("doc_id IS NOT NULL").approxQuantile("doc_id", [i / n_parts for i in range(1, n_parts)], 0.002))) if n_parts > 1 else []
-    part = F.lit(0)
-    if bounds:
-        inner = F.array(*[F.lit(int(b)) for b in bounds])
-        part = F.coalesce(F.size(F.filter(inner, lambda b: b < F.col("doc_id"))), F.lit(0))
-    dealt = ids.withColumn("part", F.when(F.col("doc_id").isNull(), 0).otherwise(part).cast("int"))
+    ranges = id_ranges(ids, "doc_id", n_parts)
+    dealt = ids.withColumn("part", range_number("doc_id", ranges).cast("int"))
     totals = {row["part"]: row["n"] for row in dealt.groupBy("part").agg(F.sum("n").alias("n")).collect()}
     before = {p: sum(n for q, n in totals.items() if q < p) for p in totals}
 
     def compress(batches):
-        import pyarrow as pa
-
         code = Code(lengths)
         for batch in batches:
             coded = [code.encode(np.frombuffer(x.as_buffer(), "<u4")) for x in batch.column(3)]
@@ -166,8 +172,6 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> None:
             )
 
     def block(batches):
-        import pyarrow as pa
-
         docs, held, start = [], 0, None
 
         def row():
@@ -194,7 +198,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> None:
     (
         dealt.select("part", "doc_id", "n", "ids")
         .mapInArrow(compress, "part int, doc_id long, n long, checkpoints binary, bits binary")
-        .repartitionById(len(bounds) + 1, F.col("part"))
+        .repartitionById(max(len(ranges), 1), F.col("part"))
         .sortWithinPartitions("doc_id", "n", "bits")
         .mapInArrow(block, BLOCKS)
         .write.option("compression", "none")
@@ -211,8 +215,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     lengths = np.frombuffer(spark.read.parquet(f"{folder}/code").first()["lengths"], np.uint8)
 
     def decode(batches):
-        import pyarrow as pa
-
         code = Code(lengths)
         for batch in batches:
             for i in range(batch.num_rows):

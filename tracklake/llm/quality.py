@@ -14,10 +14,11 @@ import os
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.llm.words import LOWER_CASE, Texts, mix, over_texts, per_text
+from tracklake.llm.words import LOWER_CASE, Texts, mix, over_texts, per_text, text_groups
 
 #: Labelled texts used at most: the trusted counts and the threshold are fitted on this sample.
 LABELLED_ROWS = 40_000
@@ -92,10 +93,6 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLE
 
     def partial_counts(batches):
         """Counts by bucket of one partition."""
-        import pyarrow as pa
-
-        from tracklake.llm.words import text_groups
-
         every, good = np.zeros(1 << BUCKET_BITS, np.int64), np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in batches:
             among = _found(batch.column(0), counted)
@@ -188,17 +185,26 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     windows.  ``kept``: not ``base_failed``, and a score of at least the
     model's threshold.  A null text has no words and so fails.
     """
-    ratios, threshold = model.ratios, model.threshold
+    schema = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, score double"
+    return over_texts(docs, "doc_id", "text", schema, lambda ids, data, at: [ids, *_judged(Texts(data, at), model)])
 
-    def work(ids, data, at):
-        texts = Texts(data, at)
-        found = text_measures(texts)
-        failed = (found["n_words"] < 10) | (100 * found["n_repeat_words"] > 20 * found["n_words"])
-        score = _scores(texts, ratios)
-        return [ids, *found.values(), failed, ~failed & (score >= threshold), score]
 
-    schema = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, score double"
-    return over_texts(docs, "doc_id", "text", schema, work)
+def _judged(texts: Texts, model: QualityModel) -> list[np.ndarray]:
+    """Measures, whether the base rule fails, whether the text is kept, and its score."""
+    found = text_measures(texts)
+    failed = (found["n_words"] < 10) | (100 * found["n_repeat_words"] > 20 * found["n_words"])
+    score = _scores(texts, model.ratios)
+    return [*found.values(), failed, ~failed & (score >= model.threshold), score]
+
+
+def is_kept(text: Column | str, model: QualityModel) -> Column:
+    """The verdict of ``judge_quality`` on a text column, to filter rows by."""
+
+    def judge(texts: pa.Array) -> pa.Array:
+        kept = [_judged(Texts(data, at), model)[-2] for _, _, data, at in text_groups(texts)]
+        return pa.array(np.concatenate(kept) if kept else [], pa.bool_())
+
+    return F.arrow_udf(judge, "boolean")(text)
 
 
 def document_quality(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -124,7 +124,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` without the given stretches of words; other columns stay as they are."""
-    spans = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first_word", "end_word"))).alias("_spans"))
+    name = "_spans"
+    while name in docs.columns:
+        name += "_"
+    spans = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first_word", "end_word"))).alias(name))
     joined = docs.join(spans, "doc_id", "left")
 
     @F.pandas_udf("string")
@@ -145,7 +148,7 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
             kept.append(b"".join([*parts, data[at:]]).decode())
         return pd.Series(kept, dtype=object)
 
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut("text", "_spans"))).select(docs.columns)
+    return joined.withColumn("text", F.when(F.col(name).isNull(), F.col("text")).otherwise(cut("text", name))).select(docs.columns)
 
 
 def repeated_document_passages(spark: SparkSession, data_folder: str) -> DataFrame:

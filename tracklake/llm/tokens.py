@@ -15,8 +15,8 @@ import numpy as np
 END_ID = 1
 
 #: Word patterns of the vocabulary files that can be split here: letters, numbers and white space stand for L, N and S.
-BYTE_LEVEL_WORDS = " ?[L]+|'s|'t|'re|'ve|'m|'ll|'d| ?[N]+| ?[^SLN]+|[S]+(?![^S])|[S]+"
-WORD_END_WORDS = "[L]+|'s|'t|'re|'ve|'m|'ll|'d|[N]|[^SLN]+"
+BYTE_LEVEL_WORDS = "'s|'t|'re|'ve|'m|'ll|'d| ?[L]+| ?[N]+| ?[^SLN]+|[S]+(?![^S])|[S]+"
+WORD_END_WORDS = "'s|'t|'re|'ve|'m|'ll|'d|[L]+|[N]|[^SLN]+"
 
 #: How a vocabulary file writes the second pattern.
 WORD_END_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -31,6 +31,7 @@ BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256)
 
 #: Words whose ids are kept at a time.
 KNOWN_WORDS = 1 << 18
+SPACE_CHARACTER = chr(BYTE_CHARACTERS[32])
 
 
 @lru_cache(maxsize=4)
@@ -44,16 +45,26 @@ def _tokenizer(path: str):
 
 
 class KnownWords(dict):
-    """Ids of single words as bytes; a word not seen yet is encoded when it is asked for."""
+    """Ids of single words as bytes; a word not seen yet is encoded when it is asked for.
+
+    When half of ``KNOWN_WORDS`` are in, they become the older half, from
+    which words that are asked for again come back.
+    """
 
     def __init__(self, model):
         super().__init__()
-        self.model = model
+        self.model, self.older = model, {}
 
     def __missing__(self, word: str) -> bytes:
-        written = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-        ids = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(written)])
-        if len(self) >= KNOWN_WORDS:
+        ids = self.older.get(word)
+        if ids is None:
+            if word.isascii() and word.isprintable():
+                written = word.replace(" ", SPACE_CHARACTER)
+            else:
+                written = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            ids = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(written)])
+        if len(self) >= KNOWN_WORDS // 2:
+            self.older = dict(self)
             self.clear()
         if len(word) < 64:
             self[word] = ids

@@ -12,8 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Texts are worked on in groups of about so many bytes; a longer text forms a group of its own.
-GROUP_BYTES = 1 << 20
+#: Texts are worked on in groups of about so many bytes, which take some 20 times as much memory; a longer text forms a group of its own.
+GROUP_BYTES = 1 << 17
 
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 SAME_CASE = np.arange(256, dtype=np.uint8)
