@@ -191,6 +191,35 @@ def test_normalize_files_replaces_the_tables(spark, tmp_path):
     (raw / "a.json").write_text(json.dumps({"items": EDGE["items"][:1]}, indent=1))
     tables = normalize.read_tables(spark, normalize.normalize_files(spark, str(raw / "a.json"), out))
     assert [r.song_id for r in tables["song"].collect()] == ["t1"]
+    assert [r.song_id for r in normalize.current_tables(spark, out)["song"].collect()] == ["t1"]
+
+
+def test_a_stopped_run_leaves_the_earlier_tables(spark, tmp_path, monkeypatch):
+    raw, out = tmp_path / "a.json", str(tmp_path / "out")
+    raw.write_text(json.dumps(EDGE))
+    with pytest.raises(FileNotFoundError):
+        normalize.current_tables(spark, out)
+    normalize.normalize_files(spark, str(raw), out)
+    before = {name: sorted(map(str, df.collect())) for name, df in normalize.current_tables(spark, out).items()}
+    raw.write_text('{"items":[]}')
+    write = normalize.write_tables
+
+    def stop(tables, folder):
+        write(tables, folder)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(normalize, "write_tables", stop)
+    with pytest.raises(KeyboardInterrupt):
+        normalize.normalize_files(spark, str(raw), out)
+    assert {name: sorted(map(str, df.collect())) for name, df in normalize.current_tables(spark, out).items()} == before
+
+
+def test_only_json_is_valid(spark):
+    # Made-up bodies; all but the last are close to JSON.
+    bodies = ["{'items':[]}", '{"items":[],"x":NaN}', '{"items":[],"x":+INF}', '{"items":[],"x":01}', '{items:[]}', '{"items":[]} x', '{"items":[],"x":"\\ud800"}']
+    landed = spark.createDataFrame([(dt.datetime(2024, 1, 1), body) for body in bodies], "landed_at timestamp, body string")
+    assert [row.valid for row in scan_documents(landed).collect()] == [False] * 6 + [True]
+    assert {row.path for row in field_profile(landed).collect()} == {"items", "x"}
 
 
 def test_field_profile_counts_every_path_and_type(spark):

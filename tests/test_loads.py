@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tracklake import model, workspace
-from tracklake.plans import serving
+from tracklake.plans import runs, serving
+from tracklake.sources.tables import read_known, read_pages
 
 ROWS = {
     "artist": [{"artist_id": "a1", "artist_name": "One"}, {"artist_id": "a2", "artist_name": "Two"}, {"artist_id": "a3"}],
@@ -72,3 +75,29 @@ def test_the_increment_mark_keeps_microseconds(spark):
     docs = spark.sql("SELECT 7L AS doc_uid, 'x' AS path, timestamp '2024-01-02 03:04:05.123456' AS landed_at, '{\"items\":[]}' AS body")
     serving.normalize_increment(spark, docs, state)
     assert serving.last_commit(spark, state)["mark_at"] == docs.first()["landed_at"]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_pruning_keeps_what_playlists_hold_and_songs_refer_to(spark, data_dir, name, monkeypatch):
+    root = os.path.join(data_dir, name)
+    if not os.path.isdir(root):
+        pytest.skip(f"{name} not present")
+    latest = {row.run_id: row.playlist_id for row in runs.latest_snapshot_per_playlist(spark, root).collect()}
+    chosen = {row.page_uid for row in runs.paged_source(spark, root).collect() if row.run_id in latest and row.n_items is not None}
+    held = {"song": set(), "album": set(), "artist": set()}
+    for page in read_pages(spark, root, ["page_uid", "playlist_id", "items.track.id", "items.track.album.id", "items.track.artists.id"]).collect():
+        if page.page_uid in chosen or page.playlist_id not in latest.values():
+            for track in [item.track for item in page["items"] or [] if item is not None and item.track is not None]:
+                held["song"].add(track.id)
+                held["album"] |= {track.album.id} if track.album is not None else set()
+                held["artist"] |= {artist.id for artist in track.artists or [] if artist is not None}
+    known = {s.name: read_known(spark, root, s.name).collect() for s in model.SERVING_TABLES}
+    stays = [row for row in known["song"] if row.song_id in held["song"]]
+    held["album"] |= {row.album_id for row in stays}
+    held["artist"] |= {row.artist_id for row in stays}
+
+    order, replace = [], serving.store.replace_rows
+    monkeypatch.setattr(serving.store, "replace_rows", lambda df, ns, table, to: (order.append(table), replace(df, ns, table, to)))
+    found = {(row.table_name, row.row_key): row.kept for row in serving.prune_serving_tables(spark, root).collect()}
+    assert found == {(table, row[0]): row[0] in held[table] for table, rows in known.items() for row in rows}
+    assert order[0] == "song" and len(order) == 3 and False in found.values()

@@ -10,8 +10,11 @@ array position, then the earlier credit position.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tracklake import model, workspace
 from tracklake.operators.dedup import keep_newest
@@ -198,13 +201,45 @@ def normalize_snapshots(spark: SparkSession, root: str) -> DataFrame:
 def normalize_files(spark: SparkSession, raw_path: str, output: str, whole_files: bool = True) -> dict[str, str]:
     """Normalize the raw documents in a file or folder into ``output`` and give the paths of its three tables.
 
-    Earlier tables in ``output`` are replaced.  ``whole_files`` tells whether a
-    file is one document or has one on each line.  A file that is not a valid
-    document adds nothing; ``scan_documents`` tells why.
+    Each run writes a version of its own, and one line in the log of ``output``
+    then replaces all three earlier tables together, so readers
+    (``current_tables``) never see some old and some new ones, also after a run
+    that stopped.  ``whole_files`` tells whether a file is one document or has
+    one on each line.  A file that is not a valid document adds nothing; before
+    any table, such files are listed with their reason in ``invalid_files`` of
+    the version.
     """
-    scanned = workspace.new_folder(spark, "scanned_files")
-    documents.scan_documents(documents.read_document_files(spark, raw_path, whole_files)).where("valid").write.parquet(scanned)
-    return write_tables(document_tables(spark, scanned), output)
+    version = f"{output}/versions/{uuid.uuid4().hex}"
+    staged = workspace.new_folder(spark, "scanned_files")
+    documents.scan_documents(documents.read_document_files(spark, raw_path, whole_files)).write.parquet(staged)
+    spark.read.parquet(staged).where("NOT valid").select("path", "reason").write.parquet(f"{version}/invalid_files")
+    paths = write_tables(document_tables(spark, staged), version)
+    last = current_version(spark, output)
+    line = spark.createDataFrame([(last[0] + 1 if last else 1, version)], VERSION)
+    line.coalesce(1).write.mode("append").json(f"{output}/log")
+    return paths
+
+
+#: A line in the log of an output folder.
+VERSION = "run long, version string"
+
+
+def current_version(spark: SparkSession, output: str) -> tuple[int, str] | None:
+    """Number and folder of the last run that wrote all its tables to ``output``, if any."""
+    try:
+        log = spark.read.schema(VERSION).json(f"{output}/log")
+    except AnalysisException:
+        return None
+    last = log.orderBy(F.col("run").desc(), "version").first()
+    return (last["run"], last["version"]) if last else None
+
+
+def current_tables(spark: SparkSession, output: str) -> dict[str, DataFrame]:
+    """The artists, albums and songs that ``output`` holds now."""
+    last = current_version(spark, output)
+    if last is None:
+        raise FileNotFoundError(f"no run has completed in {output}")
+    return read_tables(spark, {spec.name: f"{last[1]}/{spec.name}s" for spec in model.SERVING_TABLES})
 
 
 def document_entries(spark: SparkSession, root: str) -> DataFrame:

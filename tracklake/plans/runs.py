@@ -58,7 +58,8 @@ def _latest_entries(spark: SparkSession, root: str, fields: list[str], numbered:
 
 def playlist_summary(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard figures of each playlist's latest complete snapshot."""
-    e = _latest_entries(spark, root, ["items.is_local", "items.track.id", "items.track.duration_ms"])
+    latest, chosen = R.complete_run_pages(spark, root, latest_only=True)
+    e = R.selected_entries(spark, root, chosen, ["items.is_local", "items.track.id", "items.track.duration_ms"])
     song = F.col("item.track.id")
     per = e.groupBy("playlist_id", "run_id").agg(
         F.count(F.lit(1)).alias("n_entries"),
@@ -69,8 +70,7 @@ def playlist_summary(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.sum("item.track.duration_ms"), F.lit(0)).cast("bigint").alias("total_ms"),
     )
     # A latest snapshot without entries has its row too.
-    latest = latest_snapshot_per_playlist(spark, root).select("playlist_id", "run_id")
-    return latest.join(per, ["playlist_id", "run_id"], "left").fillna(0).select(
+    return latest.select("playlist_id", "run_id").join(per, ["playlist_id", "run_id"], "left").fillna(0).select(
         "playlist_id",
         "run_id",
         "n_entries",
@@ -195,14 +195,13 @@ def assembled_runs(spark: SparkSession, root: str, chosen: DataFrame) -> DataFra
 
 
 def json_encode(spark: SparkSession, root: str) -> DataFrame:
-    """Each fetch run's assembled items as a one-line JSON document."""
-    resolved = R.resolve_pages(R.read_copies(spark, root))
-    runs = resolved.select("run_id").distinct()
-    chosen = resolved.where("readable").select("run_id", "page_no", "page_uid")
-    docs = assembled_runs(spark, root, chosen)
-    out = runs.join(docs, "run_id", "left").select(
-        "run_id", items_document(F.coalesce(F.col("items"), F.array())).alias("document")
-    )
+    """Each complete fetch run's assembled items as a one-line JSON document; an incomplete run has none."""
+    resolved = workspace.materialize(R.resolve_pages(R.read_copies(spark, root)))
+    runs = R.run_audit(resolved).select("run_id", "complete")
+    chosen = resolved.where("readable").join(runs.where("complete"), "run_id", "left_semi")
+    docs = assembled_runs(spark, root, chosen.select("run_id", "page_no", "page_uid"))
+    document = F.when(F.col("complete"), items_document(F.coalesce(F.col("items"), F.array())))
+    out = runs.join(docs, "run_id", "left").select("run_id", document.alias("document"))
     return out.select("run_id", "document", F.length("document").cast("bigint").alias("length_chars"))
 
 

@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tracklake import model, workspace
+from tracklake.operators import runs as R
+from tracklake.operators.entries import explode_items
 from tracklake.plans import normalize
 from tracklake.plans.runs import fetch_and_land
 from tracklake.sources import serving as store
 from tracklake.sources.documents import read_raw_layer, require_valid
-from tracklake.sources.tables import read_known, read_landed
+from tracklake.sources.tables import read_known, read_landed, read_pages
 
 
 @dataclass(frozen=True)
@@ -327,6 +329,55 @@ def upsert_serving_songs(spark: SparkSession, root: str) -> DataFrame:
     return merged
 
 
+def current_ids(spark: SparkSession, root: str) -> DataFrame:
+    """(table_name, row_key) of every artist, album and song that a playlist holds now.
+
+    A playlist counts with its latest complete run, or with all its pages if no
+    run is complete.
+    """
+    latest, chosen = R.complete_run_pages(spark, root, latest_only=True)
+    whole = read_pages(spark, root, ["page_uid", "playlist_id"]).join(latest, "playlist_id", "left_anti")
+    kept = workspace.keep_keys(
+        read_pages(spark, root, ["page_uid", "items.track.id", "items.track.album.id", "items.track.artists.id"]),
+        chosen.select("page_uid").unionByName(whole.select("page_uid")), "page_uid", read_pages(spark, root, ["page_uid"]),
+    )
+    track = F.col("item.track")
+    one = lambda name, key: F.struct(F.lit(name).alias("table_name"), key.alias("row_key"))
+    artists = F.transform(F.coalesce(track["artists"]["id"], F.array().cast("array<string>")), lambda key: one("artist", key))
+    keys = F.concat(F.array(one("song", track["id"]), one("album", track["album"]["id"])), artists)
+    return explode_items(kept, []).select(F.explode(keys).alias("k")).select("k.*").where("row_key IS NOT NULL").distinct()
+
+
+def prune(spark: SparkSession, serving: Serving, current: DataFrame) -> DataFrame:
+    """Delete served rows that are neither in ``current`` (table_name, row_key) nor referred to by a song that stays.
+
+    Songs go first and what they refer to last, each table in one catalog
+    change, so every reference holds at any moment; a stopped run is completed
+    by running it again.  Returns all former keys with ``kept``.
+    """
+    wanted = {s.name: current.where(F.col("table_name") == s.name).select(F.col("row_key").alias(s.key)) for s in model.SERVING_TABLES}
+    decided = {}
+    for spec in reversed(model.SERVING_TABLES):
+        keys = wanted[spec.name]
+        for child in model.SERVING_TABLES:
+            for column, parent in child.references:
+                if parent == spec.name:
+                    keys = keys.unionByName(decided[child.name].where("kept").select(F.col(column).alias(spec.key)))
+        rows = serving.table(spark, spec.name).join(store.keys_of(keys, spec.key, "kept"), spec.key, "left")
+        decided[spec.name] = workspace.materialize(rows.withColumn("kept", F.col("kept").isNotNull()))
+    for spec in reversed(model.SERVING_TABLES):
+        store.replace_rows(decided[spec.name].where("kept"), serving.namespace, spec.name, f"{serving.folder}/versions")
+    parts = [df.select(F.lit(name).alias("table_name"), F.col(model.TABLES_BY_NAME[name].key).alias("row_key"), "kept") for name, df in decided.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def prune_serving_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Delete served songs, albums and artists that no playlist holds any more."""
+    folder = workspace.new_folder(spark, "prune")
+    serving = open_serving(spark, folder, namespace_for(folder), known_seed(spark, root))
+    return prune(spark, serving, workspace.materialize(current_ids(spark, root)))
+
+
 def playlist_etl_run(spark: SparkSession, root: str) -> DataFrame:
     """End to end: links in, fetch runs assembled and landed, normalized, checked and loaded.
 

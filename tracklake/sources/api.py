@@ -95,3 +95,48 @@ def as_page_rows(fetched: DataFrame) -> DataFrame:
         "next",
         F.from_json("items_json", model.ITEMS).alias("items"),
     )
+
+
+def live_pages(fetch: PageFetcher, attempts: int = 3, partitions: int | None = None) -> Callable[[DataFrame], DataFrame]:
+    """A function from playlist ids to fetched pages, for ``plans.fetching``, that asks a web service.
+
+    A page that can't be had (an ``OSError`` or ``ValueError`` of ``fetch``, or
+    no list of items) is asked for again up to ``attempts`` times.  After that,
+    or where links lead back to a page, the playlist ends there and is marked
+    as incomplete; the pages before stay.  Items keep all their fields.
+    """
+
+    def page_of(playlist_id: str, link: str | None) -> Mapping | None:
+        for _ in range(attempts):
+            try:
+                page = fetch(playlist_id, link)
+            except (OSError, ValueError):
+                continue
+            if isinstance(page.get("items"), list):
+                return page
+        return None
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import json
+
+        for batch in batches:
+            for playlist_id in batch["playlist_id"]:
+                rows, link, seen = [], None, {None}
+                while page := page_of(playlist_id, link):
+                    now = dt.datetime.now(dt.timezone.utc)
+                    rows.append((playlist_id, len(rows), None, now, len(page["items"]), json.dumps(page["items"], ensure_ascii=False)))
+                    link = page.get("next") or None
+                    if link in seen:
+                        break
+                    seen.add(link)
+                pages = pd.DataFrame(rows, columns=["playlist_id", "page_no", "response_uid", "fetched_at", "n_items", "items_json"])
+                yield pages.assign(complete=bool(page) and link is None)
+
+    def pages(ids: DataFrame) -> DataFrame:
+        distinct = ids.select("playlist_id").where(F.col("playlist_id") != "").distinct()
+        return distinct.repartition(partitions or ids.sparkSession.sparkContext.defaultParallelism, "playlist_id").mapInPandas(run, LIVE_PAGES)
+
+    return pages
+
+
+LIVE_PAGES = "playlist_id string, page_no int, response_uid long, fetched_at timestamp, n_items long, items_json string, complete boolean"
