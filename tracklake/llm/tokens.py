@@ -30,7 +30,7 @@ _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 #: Words whose ids are kept at a time.
-KNOWN_WORDS = 1 << 18
+KNOWN_WORDS = 1 << 19
 SPACE_CHARACTER = chr(BYTE_CHARACTERS[32])
 
 
