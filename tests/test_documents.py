@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from tracklake import workspace
 from tracklake.plans import normalize
 from tracklake.sources.documents import field_profile, read_document_files, scan_documents
