@@ -21,12 +21,22 @@ from tracklake.llm.tokens import tokenizer_file
 from tracklake.workspace import materialize
 
 
+#: Largest batch of texts sent to Python at once. Every task holds a few, which would be much memory at Spark's usual 64 MB.
+BATCH_BYTES = 4 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches from here on, in the whole session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(sf_dir, f"{name}.parquet"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules. Each row is judged by its own text, whatever its id."""
+    small_batches(spark)
     return docs.where(is_kept("text", fit_quality(docs, _table(spark, sf_dir, "labels"))))
 
 
@@ -35,6 +45,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Of equal rows one stays.  A row without an id stays unless it equals another one.
     """
+    small_batches(spark)
     copies = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
     left = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
     again = materialize(docs.groupBy(F.col("doc_id").alias("_again")).count().where("count > 1").select("_again"))
@@ -46,6 +57,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier document has too; those left without words go."""
+    small_batches(spark)
     left = cut_passages(docs, materialize(repeated_passages(docs)))
     return left.withColumn("n_chars", F.length("text").cast("long")).filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
 
@@ -58,6 +70,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents in sequences of 2048; one row for each piece."""
+    small_batches(spark)
     return pack_texts(docs, tokenizer_file("byte_bpe_50k.json"))
 
 

@@ -129,6 +129,7 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         name += "_"
     spans = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first_word", "end_word"))).alias(name))
     joined = docs.join(spans, "doc_id", "left")
+    # Spark may run a deterministic function again for each later use of the text; this one is run once.
 
     @F.pandas_udf("string")
     def cut(text, spans):
@@ -148,7 +149,7 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
             kept.append(b"".join([*parts, data[at:]]).decode())
         return pd.Series(kept, dtype=object)
 
-    return joined.withColumn("text", F.when(F.col(name).isNull(), F.col("text")).otherwise(cut("text", name))).select(docs.columns)
+    return joined.withColumn("text", F.when(F.col(name).isNull(), F.col("text")).otherwise(cut.asNondeterministic()("text", name))).select(docs.columns)
 
 
 def repeated_document_passages(spark: SparkSession, data_folder: str) -> DataFrame:
