@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import zlib
 
 from tracklake.llm import chat, html, urls, warc
 
@@ -117,3 +118,34 @@ def test_derived_records(spark):
     assert texts[1] == "Grüße & more\nend" and texts[3] == "plain"
     assert "http-header-X-A: 1, 2" in texts[0] and warc.digest(page) in texts[0]
     assert all(r.problem for r in rows[5:])
+
+
+def test_doubtful_parts_count_if_they_are_dense():
+    # Made-up pages: one in a form as a whole, and an article with a section, a sign-up form and links.
+    prose = "A sentence of an article that goes on for quite a while without any tags in it at all. " * 3
+    page = f"<form action=x><div><nav>Home</nav><h1>Title</h1><p>{prose}</p></div><input></form>"
+    assert html.main_text(page) == f"Title {prose.strip()}"
+    page = (
+        f"<article><h1>T</h1><p>{prose}</p><section id=related-work><h2>Related work</h2><p>{prose}</p></section>"
+        "<form><label>Mail</label><input><button>Go</button></form><ul class=related><li><a href=x>Another story</a></ul></article>"
+    )
+    assert html.main_text(page) == f"T {prose.strip()} Related work {prose.strip()}"
+
+
+def test_chunked_and_encoded_responses():
+    text = b"<p>Hello, chunked world</p>"
+    chunked = lambda data: b"%x;note=1\r\n%s\r\n5\r\n%s\r\n0\r\n\r\n" % (len(data) - 5, data[:-5], data[-5:])
+
+    def text_of(body: bytes, *headers: bytes):
+        block = b"\r\n".join([b"HTTP/1.1 200 OK", b"content-type: text/html", *headers]) + b"\r\n\r\n" + body
+        head = f"WARC/1.1\r\nwarc-type: response\r\nWARC-Record-Id: <r>\r\nwarc-target-uri: u\r\nwarc-date: d\r\ncontent-length: {len(block)}\r\n\r\n"
+        return [warc.split_record(row["record"])[1] for row in warc.derive(head.encode() + block) if row["warc_type"] == "conversion"]
+
+    whole = [b"Hello, chunked world"]
+    assert text_of(chunked(text), b"Transfer-Encoding: chunked") == text_of(text, b"Transfer-Encoding: chunked") == text_of(text) == whole
+    assert text_of(chunked(gzip.compress(text)), b"transfer-encoding: chunked", b"Content-Encoding: gzip") == text_of(zlib.compress(text), b"Content-Encoding: deflate") == whole
+    assert text_of(text, b"Content-Encoding: br") == text_of(text, b"Content-Encoding: gzip") == []
+
+
+def test_a_null_part_is_nothing():
+    assert chat.format_turn("user", [None, {"type": "text", "text": "x"}]) == chat.format_turn("user", [{"type": "text", "text": "x"}])

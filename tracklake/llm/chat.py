@@ -70,7 +70,7 @@ def format_turn(role: str | None, parts: list[dict] | None) -> tuple[str, int, i
     """Text of a turn, where the loss mask begins and ends in it, and its attachments. Only an assistant's content bears loss."""
     visitor = PartVisitor()
     head = BEGIN + guard(role or "").replace("\\n", "\\\\n").replace("\n", "\\n") + "\n"
-    content = "".join(visitor.visit(part) for part in parts or [])
+    content = "".join(visitor.visit(part) for part in parts or [] if part)
     start = len(head)
     return head + content + END + "\n", start, start + (len(content) if role == "assistant" else 0), visitor.attachments
 

@@ -1,11 +1,15 @@
 """Main text of web pages, from a stream of parser events.
 
 The parser cuts a page into lines, one for each block of text, and leaves out
-what its tags or names mark as something else than the article (menus, adverts,
-forms, reader comments and so on).  Each line has a ratio of text to tags.  The
+what its tags or names surely mark as something else than the article (menus,
+adverts, reader comments and so on).  Each line has a ratio of text to tags.  The
 ratios of a region (an article, or a container outside of one) are smoothed with
 a Gaussian, and a threshold parts dense lines from sparse ones.  A region with a
 dense line is content, with all its lines, the short ones too.
+
+Forms and names such as "related" or "search" are doubtful: many pages lie in a
+form as a whole, and an article can have a section "related-work".  What lies in
+them forms regions of its own, which must be clearly denser to count.
 """
 
 from __future__ import annotations
@@ -25,13 +29,16 @@ BLOCKS = frozenset(
 )
 REGIONS = frozenset("body div section td main article".split())
 NOT_TEXT = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas audio video menu dialog".split()
+    "head title script style noscript template nav footer aside button select textarea iframe object svg canvas audio video menu dialog".split()
 )
 #: Words in a class, id or role that mark something else than the article; the second set counts outside of articles only.
 NOT_ARTICLE = re.compile(
     r"(?:^|[^a-z0-9])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|notification|popup|modal|newsletter|subscribe|"
-    r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|comments?|commentlist|disqus|respond|replies|footer|contentinfo|complementary|search|social|share|sharing|related)(?:$|[^a-z0-9])"
+    r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|comments?|commentlist|disqus|respond|replies|footer|contentinfo|complementary)(?:$|[^a-z0-9])"
 )
+DOUBTFUL = re.compile(r"(?:^|[^a-z0-9])(?:search|social|share|sharing|related)(?:$|[^a-z0-9])")
+#: Characters of text to a tag, smoothed, that a doubtful region needs.
+CLEARLY_DENSE = 60
 PAGE_HEADER = re.compile(r"(?:^|[^a-z0-9])(?:header|masthead|topbar|toolbar)(?:$|[^a-z0-9])")
 #: An open element of the first kind ends where one of the second begins.
 ENDS = {"p": BLOCKS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}, "head": {"body"}}
@@ -46,6 +53,7 @@ class LineParser(HTMLParser):
         self.open: list[tuple[str, bool, int, bool]] = []  # tag, left out, region, in an article
         self.lines: list[list] = [[[], 0, 0]]
         self.regions = 0
+        self.doubtful: set[int] = set()
 
     def _line(self) -> None:
         region = self.open[-1][2] if self.open else 0
@@ -67,6 +75,7 @@ class LineParser(HTMLParser):
             if name in SCOPES:
                 break
         _, out, region, article = self.open[-1] if self.open else ("", False, 0, False)
+        doubtful = tag == "form"
         if not out:
             out = tag in NOT_TEXT or tag == "header" and not article
             if attrs and not out:
@@ -74,9 +83,13 @@ class LineParser(HTMLParser):
                 names = " ".join(filter(None, (found.get("class"), found.get("id"), found.get("role")))).lower()
                 if tag not in ("body", "html", "article", "main"):
                     out = bool(names and (NOT_ARTICLE.search(names) or not article and PAGE_HEADER.search(names)))
+                    doubtful = doubtful or bool(names and DOUBTFUL.search(names))
                 out = out or "hidden" in found or found.get("aria-hidden") == "true" or "display:none" in (found.get("style") or "").replace(" ", "")
-        if tag in REGIONS and not article:
+        if doubtful or tag in REGIONS and not article:
             self.regions += 1
+            # An article or main part is one wherever it lies.
+            if doubtful or region in self.doubtful and tag not in ("article", "main"):
+                self.doubtful.add(self.regions)
             region = self.regions
         self.open.append((tag, out, region, article or tag in ("article", "main")))
         if tag in BLOCKS:
@@ -113,7 +126,7 @@ def main_text(page: str | None) -> str:
     for region in set(regions.tolist()):
         own = ratio[regions == region]
         smooth = np.convolve(own, _BELL)[2:-2] / np.convolve(np.ones(len(own)), _BELL)[2:-2]
-        if smooth.max() >= min(ratio.mean(), 20):
+        if smooth.max() >= (CLEARLY_DENSE if region in parser.doubtful else min(ratio.mean(), 20)):
             dense.add(region)
     return " ".join(text for text, _, region in lines if region in dense)
 

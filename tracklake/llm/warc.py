@@ -14,6 +14,7 @@ import gzip
 import hashlib
 import re
 import uuid
+import zlib
 from html import unescape
 
 from pyspark.sql import DataFrame
@@ -48,6 +49,41 @@ def parse_fields(block: bytes) -> dict[str, str]:
     return fields
 
 
+def lower_names(fields: dict[str, str]) -> dict[str, str]:
+    """The fields by name in lower case, as names mean the same in any."""
+    return {name.lower(): value for name, value in fields.items()}
+
+
+def joined_chunks(data: bytes) -> bytes:
+    """The body of a chunked response. Archives often store it joined already; then it stays as it is."""
+    parts, at = [], 0
+    try:
+        while True:
+            end = data.index(b"\r\n", at)
+            size = int(data[at:end].partition(b";")[0], 16)
+            if not size:
+                return b"".join(parts)
+            parts.append(data[end + 2 : end + 2 + size])
+            at = end + 2 + size
+            if data[at : at + 2] != b"\r\n":
+                return data
+            at += 2
+    except ValueError:
+        return data
+
+
+def decoded(data: bytes, encoding: str) -> bytes | None:
+    """The content of a response body; None if it can't be read."""
+    try:
+        if encoding in ("gzip", "x-gzip"):
+            return gzip.decompress(data)
+        if encoding == "deflate":
+            return zlib.decompress(data)
+    except (OSError, EOFError, zlib.error):
+        return None
+    return data if encoding in ("", "identity") else None
+
+
 def make_record(fields: dict[str, str], block: bytes) -> bytes:
     """A WARC record; its length and digest are added."""
     fields = fields | {"WARC-Block-Digest": digest(block), "Content-Length": str(len(block))}
@@ -58,32 +94,30 @@ def split_record(record: bytes) -> tuple[dict[str, str], bytes]:
     """Fields and block of a record."""
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = parse_fields(head)
-    return fields, rest[: int(fields["Content-Length"])]
+    return fields, rest[: int(lower_names(fields)["content-length"])]
 
 
 def derive(record: bytes | None) -> list[dict]:
     """The derived records of one response, as rows of ``DERIVED``; a row with a ``problem`` if it can't be read."""
     try:
         fields, block = split_record(record)
-        source, uri, date = (fields[k] for k in ("WARC-Record-ID", "WARC-Target-URI", "WARC-Date"))
-        if fields["WARC-Type"] != "response":
-            raise ValueError(f"a {fields['WARC-Type']} record")
+        known = lower_names(fields)
+        source, uri, date = (known[k] for k in ("warc-record-id", "warc-target-uri", "warc-date"))
+        if known["warc-type"] != "response":
+            raise ValueError(f"a {known['warc-type']} record")
         head, _, payload = block.partition(b"\r\n\r\n")
         status, _, head = head.partition(b"\r\n")
     except (AttributeError, KeyError, ValueError) as e:
         return [dict.fromkeys((f.split()[0] for f in DERIVED.split(", "))) | {"problem": f"{type(e).__name__}: {e}"}]
     headers = parse_fields(head)
-    lower = {k.lower(): v for k, v in headers.items()}
-    own_digest = fields.get("WARC-Payload-Digest")
+    lower = lower_names(headers)
+    own_digest = known.get("warc-payload-digest")
     payload_digest = digest(payload)
     ok = own_digest is None or own_digest == payload_digest
 
-    content, kind = payload, lower.get("content-type", "").lower()
-    if lower.get("content-encoding", "").lower() == "gzip":
-        try:
-            content = gzip.decompress(payload)
-        except (OSError, EOFError):
-            kind = ""
+    content = joined_chunks(payload) if "chunked" in lower.get("transfer-encoding", "").lower() else payload
+    content = decoded(content, lower.get("content-encoding", "").strip().lower())
+    kind = lower.get("content-type", "").lower() if content is not None else ""
     charset = re.search(r"charset=[\"']?([\w-]+)", kind)
     name_of = lambda what: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, source + what)}>"
     common = {"WARC-Target-URI": uri, "WARC-Date": date, "WARC-Refers-To": source, "WARC-Refers-To-Target-URI": uri, "WARC-Refers-To-Date": date}
@@ -99,7 +133,7 @@ def derive(record: bytes | None) -> list[dict]:
         )
 
     about = {"http-status": status.decode("utf-8", "replace")} | {f"http-header-{k}": v for k, v in headers.items()} | {"payload-digest": payload_digest, "payload-length": str(len(payload))}
-    about |= {f"source-{k}": v for k, v in fields.items() if k.endswith("-Digest")}
+    about |= {f"source-{k}": v for k, v in fields.items() if k.lower().endswith("-digest")}
     readable = re.match(r"text/|application/(xhtml|xml|json)", kind)
     if readable:
         try:
