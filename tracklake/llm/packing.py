@@ -37,39 +37,43 @@ class Limits:
 
 
 class Packer:
-    """Fills sequences from a stream of examples, with a bounded number of them in memory."""
+    """Fills sequences from a stream of examples, with a bounded number of them in memory.
+
+    Examples with as many ids left, and as many of these without loss, are of
+    one kind.  The choice is among kinds, so very many short texts take no
+    longer than their number.
+    """
 
     def __init__(self, limits: Limits):
         self.limits = limits
-        self.examples: list = []  # key, ids, number of ids before the first that bears loss
-        self.done = np.zeros(0, np.int64)  # ids of each example that are placed already
-        self.sequences = 0
+        self.sequences = self.total = 0
+        self._forget({})
 
     def add(self, examples: list) -> Iterator[tuple]:
-        """Take examples in; give the pieces of the sequences that can be filled well."""
-        self.examples += examples
-        self.done = np.concatenate([self.done, np.zeros(len(examples), np.int64)])
-        self._measure()
-        if self.left.sum() >= CHOICE * self.limits.tokens:
-            while self.left.sum() >= CHOICE // 4 * self.limits.tokens:
+        """Take examples in (key, ids, number of ids before the first that bears loss); give the pieces of the sequences that can be filled well."""
+        for key, ids, silent in examples:
+            self._wait(key, ids, 0, silent)
+        if self.total >= CHOICE * self.limits.tokens:
+            while self.total >= CHOICE // 4 * self.limits.tokens:
                 yield from self._fill(self.limits.tokens)
-            self._forget()
+            self._forget(self.waiting)
 
     def finish(self) -> Iterator[tuple]:
         """Place all that is left. The last ids fill sequences whose lengths are powers of two, without padding."""
-        self._measure()
-        while total := int(self.left.sum()):
-            yield from self._fill(min(self.limits.tokens, 1 << (total.bit_length() - 1)))
-        self._forget()
+        while self.total:
+            yield from self._fill(min(self.limits.tokens, 1 << (self.total.bit_length() - 1)))
+        self._forget({})
 
-    def _measure(self) -> None:
-        self.size = np.array([len(ids) for _, ids, _ in self.examples], np.int64)
-        self.silent = np.array([quiet for _, _, quiet in self.examples], np.int64)
-        self.left = self.size - self.done
+    def _wait(self, key, ids, start: int, silent: int) -> None:
+        left = len(ids) - start
+        if left:
+            self.waiting.setdefault((left, max(silent - start, 0)), []).append((key, ids, start, silent))
+            self.total += left
 
-    def _forget(self) -> None:
-        keep = np.flatnonzero(self.left)
-        self.examples, self.done = [self.examples[i] for i in keep], self.done[keep]
+    def _forget(self, waiting: dict) -> None:
+        """Keep only the kinds that have examples."""
+        self.waiting = {kind: examples for kind, examples in waiting.items() if examples}
+        self.kinds: list = []
 
     def _fill(self, length: int) -> Iterator[tuple]:
         """Pieces of one sequence: key, first id, ids, all ids of the example, sequence, offset, loss tokens."""
@@ -77,25 +81,32 @@ class Packer:
         whole = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
         room, offset = np.array([length, limits.segments, limits.loss_tokens], np.int64), 0
         while room[0] and room[1]:
-            quiet = np.maximum(self.silent - self.done, 0)
-            loss = np.maximum(self.left - quiet, 0)
+            if len(self.kinds) != len(self.waiting):
+                self.kinds = list(self.waiting)
+                self.left, self.quiet = np.array(self.kinds, np.int64).reshape(-1, 2).T
+                self.there = np.array([bool(examples) for examples in self.waiting.values()])
+            loss = np.maximum(self.left - self.quiet, 0)
             worth = (self.left * (room[0] / whole[0] ** 2) + loss * (room[2] / whole[2] ** 2)) + room[1] / whole[1] ** 2
-            fits = (self.left > 0) & (self.left <= room[0]) & (loss <= room[2])
+            fits = self.there & (self.left <= room[0]) & (loss <= room[2])
             if fits.any():
                 i = int(np.argmax(np.where(fits, worth, -1)))
                 take = int(self.left[i])
             else:
-                part = np.minimum(np.minimum(self.left, room[0]), quiet + room[2])
-                i = int(np.argmax(part))
-                take = int(part[i])
+                part = np.where(self.there, np.minimum(np.minimum(self.left, room[0]), self.quiet + room[2]), 0)
+                i = int(np.argmax(part)) if len(part) else 0
+                take = int(part[i]) if len(part) else 0
                 if not take:
                     break
-            bearing = max(0, take - int(quiet[i]))
-            key, ids, _ = self.examples[i]
-            start = int(self.done[i])
+            same = self.waiting[self.kinds[i]]
+            key, ids, start, silent = same.pop()
+            self.there[i] = bool(same)
+            self.total -= int(self.left[i])
+            bearing = max(0, take - int(self.quiet[i]))
             yield key, start, ids[start : start + take], len(ids), self.sequences, offset, bearing
-            self.done[i] += take
-            self.left[i] -= take
+            rest = (len(ids) - start - take, max(silent - start - take, 0))
+            self._wait(key, ids, start + take, silent)
+            if rest in self.waiting and len(self.kinds) == len(self.waiting) and rest[0]:
+                self.there[self.kinds.index(rest)] = True
             room -= np.array([take, 1, bearing])
             offset += take
         self.sequences += 1
