@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tracklake import workspace
 
@@ -31,3 +32,12 @@ def test_run_together_returns_in_order_and_raises(spark):
 
     with pytest.raises(RuntimeError, match="made-up failure"):
         workspace.run_together(lambda: 1, boom)
+
+
+def test_few_wide_rows_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "BROADCAST_MAX_BYTES", 100_000)
+    wide = workspace.materialize(spark.range(100).withColumn("text", F.concat_ws("", F.transform(F.sequence(F.lit(1), F.lit(200)), lambda i: F.sha2(F.concat("id", i), 256)))))
+    assert not workspace.is_small(wide)
+    assert workspace.is_small(workspace.materialize(spark.range(100)))
+    assert not workspace.is_small(workspace.materialize(spark.range(100)), max_rows=99)
+    assert workspace.join_bounded(spark.range(200), wide, "id").count() == 100

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 # Largest row count a side may have to be broadcast by ``join_bounded``.
 BROADCAST_MAX_ROWS = 2_000_000
+# Largest size of its Parquet files; in memory it takes a few times as much.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -53,6 +55,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def is_small(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether a table read from files may be broadcast, by its rows and by the size of its files."""
+    files = table.groupBy(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size")).count()
+    rows, size = files.agg(F.sum("count"), F.sum("size")).first()
+    return (rows or 0) <= max_rows and (size or 0) <= BROADCAST_MAX_BYTES
+
+
 def join_bounded(
     big: DataFrame,
     small: DataFrame,
@@ -62,12 +71,12 @@ def join_bounded(
 ) -> DataFrame:
     """Join ``big`` with a side that is usually small, broadcasting it only when it is.
 
-    ``small`` is written once to the shared folder and counted.  Within
-    ``max_rows`` it is broadcast, so ``big`` is filtered where it is read and
+    ``small`` is written once to the shared folder and measured.  Within
+    ``max_rows`` and ``BROADCAST_MAX_BYTES`` it is broadcast, so ``big`` is filtered where it is read and
     never shuffled; beyond that the join is left to a shuffle join.
     """
     small = materialize(small)
-    if small.count() <= max_rows:
+    if is_small(small, max_rows):
         small = F.broadcast(small)
     return big.join(small, on, how)
 
@@ -81,7 +90,7 @@ def keep_keys(
 ) -> DataFrame:
     """Rows of ``big`` whose ``key`` is among ``keys``, filtered where ``big`` is read.
 
-    ``keys`` is written once and counted (repeated keys are harmless: the
+    ``keys`` is written once and measured (repeated keys are harmless: the
     joins are semi and anti joins).  Within ``max_rows`` it is broadcast
     (semi join).  Otherwise, given ``universe`` (every key ``big`` can hold),
     the complement ``universe - keys`` is computed on keys only and, within
@@ -90,11 +99,11 @@ def keep_keys(
     large does ``big`` take part in a shuffle join.
     """
     keys = materialize(keys.select(key))
-    if keys.count() <= max_rows:
+    if is_small(keys, max_rows):
         return big.join(F.broadcast(keys), key, "left_semi")
     if universe is not None:
         others = materialize(universe.select(key).join(keys, key, "left_anti"))
-        if others.count() <= max_rows:
+        if is_small(others, max_rows):
             return big.join(F.broadcast(others), key, "left_anti")
     return big.join(keys, key, "left_semi")
 
