@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import time
 import zlib
 
 from tracklake.llm import chat, html, urls, warc
@@ -149,3 +150,16 @@ def test_chunked_and_encoded_responses():
 
 def test_a_null_part_is_nothing():
     assert chat.format_turn("user", [None, {"type": "text", "text": "x"}]) == chat.format_turn("user", [{"type": "text", "text": "x"}])
+
+
+def test_broken_markup_takes_linear_time():
+    start = "<p>hello world, this is the text of the page</p>"
+    pieces = ["<a ", '<a href="', "<!--", "<script>", "<![", "<![odd[", "<?", "</", "&", "<textarea>", "<b></p>"]
+    began = time.process_time()
+    for piece in pieces:
+        for end in ("", ">"):
+            page = start + piece * (300_000 // len(piece)) + end
+            assert html.main_text(page).startswith("hello world") and warc.plain_text(page).startswith("hello world")
+    assert time.process_time() - began < 60
+    assert html.main_text("<p>One text<!-- open <p>no text") == "One text"
+    assert html.main_text("<![if !IE]><p>One text<![endif]> and more</p><a href='x") == "One text and more"

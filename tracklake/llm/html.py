@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -42,9 +43,15 @@ CLEARLY_DENSE = 60
 PAGE_HEADER = re.compile(r"(?:^|[^a-z0-9])(?:header|masthead|topbar|toolbar)(?:$|[^a-z0-9])")
 #: An open element of the first kind ends where one of the second begins.
 ENDS = {"p": BLOCKS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}, "head": {"body"}}
+ENDING = frozenset().union(*ENDS.values())
+#: Where the parser stops looking for an element that ends.
 SCOPES = frozenset("body div section article main table ul ol dl td blockquote aside nav footer header form".split())
 
 
+_TAG_BEGIN = re.compile("<(?=[a-zA-Z/!?])")
+_COMMENT_END = re.compile(r"--!?\s*>")
+
+
 class LineParser(HTMLParser):
     """Collects ``lines``: text pieces, number of tags, and region of each."""
 
@@ -54,6 +61,26 @@ class LineParser(HTMLParser):
         self.lines: list[list] = [[[], 0, 0]]
         self.regions = 0
         self.doubtful: set[int] = set()
+        self.names = Counter()  # open elements by tag
+
+    def read(self, page: str) -> None:
+        """Parse a whole page. A tag that never ends is no text, as in browsers."""
+        done = page.rfind(">") + 1
+        self.feed(page[:done] + _TAG_BEGIN.split(page[done:], maxsplit=1)[0])
+        self.close()
+
+    def parse_comment(self, i, report=True):
+        """Where the comment at ``i`` ends: with the page, if nothing closes it."""
+        end = _COMMENT_END.search(self.rawdata, i + 2)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_html_declaration(self, i):
+        """Where the declaration at ``i`` ends, whatever it says."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
+    def _end(self, at: int) -> None:
+        self.names.subtract(element[0] for element in self.open[at:])
+        del self.open[at:]
 
     def _line(self) -> None:
         region = self.open[-1][2] if self.open else 0
@@ -67,13 +94,14 @@ class LineParser(HTMLParser):
             self._line()
         if tag in VOID:
             return
-        for at in range(len(self.open) - 1, -1, -1):
-            name = self.open[at][0]
-            if tag in ENDS.get(name, ()):
-                del self.open[at:]
-                break
-            if name in SCOPES:
-                break
+        if tag in ENDING and any(self.names[name] and tag in enders for name, enders in ENDS.items()):
+            for at in range(len(self.open) - 1, -1, -1):
+                name = self.open[at][0]
+                if tag in ENDS.get(name, ()):
+                    self._end(at)
+                    break
+                if name in SCOPES:
+                    break
         _, out, region, article = self.open[-1] if self.open else ("", False, 0, False)
         doubtful = tag == "form"
         if not out:
@@ -92,15 +120,14 @@ class LineParser(HTMLParser):
                 self.doubtful.add(self.regions)
             region = self.regions
         self.open.append((tag, out, region, article or tag in ("article", "main")))
+        self.names[tag] += 1
         if tag in BLOCKS:
             self._line()
 
     def handle_endtag(self, tag):
         self.lines[-1][1] += 1
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                break
+        if self.names[tag]:
+            self._end(next(at for at in range(len(self.open) - 1, -1, -1) if self.open[at][0] == tag))
         if tag in BLOCKS:
             self._line()
 
@@ -115,16 +142,16 @@ _BELL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 def main_text(page: str | None) -> str:
     """Text of the article on a page: blocks in order, white space as single spaces. Empty if the page has none."""
     parser = LineParser()
-    parser.feed(page or "")
-    parser.close()
+    parser.read(page or "")
     lines = [(text, tags, region) for parts, tags, region in parser.lines if (text := " ".join("".join(parts).split()))]
     if not lines:
         return ""
     ratio = np.array([len(text) / max(tags, 1) for text, tags, _ in lines])
     regions = np.array([region for _, _, region in lines])
     dense = set()
-    for region in set(regions.tolist()):
-        own = ratio[regions == region]
+    order = np.argsort(regions, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(regions[order])) + 1):
+        region, own = int(regions[own[0]]), ratio[own]
         smooth = np.convolve(own, _BELL)[2:-2] / np.convolve(np.ones(len(own)), _BELL)[2:-2]
         if smooth.max() >= (CLEARLY_DENSE if region in parser.doubtful else min(ratio.mean(), 20)):
             dense.add(region)

@@ -24,9 +24,10 @@ DERIVED = (
     "content_type string, block_digest string, payload_digest string, source_digest_ok boolean, n_bytes long, record binary, problem string"
 )
 
-_UNSEEN = re.compile(r"<!--.*?-->|<(script|style|head|template|noscript)\b.*?</\1\s*>|<![^>]*>", re.S | re.I)
+_UNSEEN = re.compile(r"<(?:(!)--|(script|style|head|template|noscript)\b)", re.I)
+_UNSEEN_ENDS = {"!": re.compile("-->")} | {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "head", "template", "noscript")}
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|aside|hr|blockquote|pre|dd|dt)\b[^>]*>", re.I)
-_TAG = re.compile(r"</?[a-zA-Z][^>]*>")
+_TAG = re.compile(r"<(?:!|/?[a-zA-Z])[^>]*>")
 
 
 def digest(data: bytes) -> str:
@@ -35,7 +36,20 @@ def digest(data: bytes) -> str:
 
 def plain_text(page: str) -> str:
     """All visible text of a page, one block in a line."""
-    text = _TAG.sub("", _BREAK.sub("\n", _UNSEEN.sub(" ", page)))
+    seen, at, ends = [], 0, dict(_UNSEEN_ENDS)
+    for begin in _UNSEEN.finditer(page):
+        name = (begin[1] or begin[2]).lower()
+        if begin.start() < at or name not in ends:
+            continue
+        if end := ends[name].search(page, begin.end()):
+            seen.append(page[at : begin.start()])
+            at = end.end()
+        else:
+            del ends[name]  # None of the later ones ends either.
+    page = " ".join([*seen, page[at:]])
+    # Beyond the last ">" no tag ends.
+    tags = page.rfind(">") + 1
+    text = _TAG.sub("", _BREAK.sub("\n", page[:tags])) + page[tags:]
     return "\n".join(line for part in unescape(text).split("\n") if (line := " ".join(part.split())))
 
 
