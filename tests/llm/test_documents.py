@@ -138,10 +138,39 @@ def test_contamination(spark, docs):
     assert {r.contaminated for r in contamination.contamination(docs(rows), table.limit(0)).collect()} == {False}
 
 
-def test_terms_near_each_other(spark, docs):
-    index = spark.createDataFrame([("a", 1, 5), ("b", 1, 9), ("a", 2, 5), ("b", 2, 50)], "term string, doc_id long, position int")
-    rarest = spark.createDataFrame([("a b", "a", 0), ("a b", "b", 1)], "phrase string, term string, place int")
-    assert contamination.near_matches(index, rarest, 10).collect() == [(1, "a b")]
+def test_edited_passages_are_near(spark, docs):
+    item = [f"w{k}" for k in range(20)]
+    rest = ["w10", *[f"z{k}" for k in range(40)]]  # w10 is no rare term, so a text may lack it
+    rows = [(1, rest + item + rest), (2, rest + item[:10] + ["new"] + item[10:] + rest), (3, rest + item[:10] + ["other"] + item[11:]), (4, rest + item[::-1]), (5, rest)]
+    rows = [(i, " ".join(words)) for i, words in rows]
+    tests = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r for r in contamination.contamination(docs([*rows, (6, None)]), tests, slack=2).collect()}
+    assert {i for i, r in found.items() if r.item_ids} == {1}
+    assert {i for i, r in found.items() if r.near_item_ids == ["7"]} == {1, 2, 3} and found[6].near_item_ids == []
+
+    # Against all pairs of places, on random ones.
+    rng = random.Random(3)
+    places = [(rng.randrange(3), rng.choice("pq"), rng.randrange(2), rng.randrange(-3, 60)) for _ in range(60)]
+    begins = spark.createDataFrame(places, "doc_id long, phrase string, place int, start int")
+    wanted = spark.createDataFrame([("p", 2), ("q", 2)], "phrase string, wanted long")
+    for slack in (0, 1, 3):
+        want = {(d, p) for d, p, place, start in places for d2, p2, other, there in places if (d, p) == (d2, p2) and place != other and abs(start - there) <= slack}
+        assert set(map(tuple, contamination.near_matches(begins, wanted, slack).collect())) == want
+
+
+def test_pairs_of_words_count_both_ways(spark, docs):
+    # Made-up texts of the same words: trusted ones in one order, toxic ones in another.
+    rng = random.Random(5)
+    pairs = [(f"left{k}", f"right{k}") for k in range(12)]
+    rows = []
+    for i in range(400):
+        some = [rng.choice(pairs) for _ in range(30)]
+        rows.append((i, " ".join(" ".join(p if i % 2 else p[::-1]) for p in some)))
+    labels = spark.createDataFrame([(i, 1, 1 - i % 2) for i in range(400)], "doc_id long, quality int, toxic int")
+    model = quality.fit_quality(docs(rows), labels)
+    assert model.ratios.min() < 0 < model.ratios.max()
+    kept = {r.doc_id for r in quality.judge_quality(docs(rows), model).collect() if r.score >= model.threshold}
+    assert kept == set(range(1, 400, 2))
 
 
 def test_text_measures_and_verdicts(spark, docs):

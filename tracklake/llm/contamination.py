@@ -4,8 +4,9 @@ A benchmark text is looked for by its windows of 13 words.  The corpus counts
 tell the rarest terms of each window.  The index holds the postings (term,
 document, position) of these terms.  A window can only begin where the
 positions of its rare terms, each less its place in the window, agree; there
-the words of the document are compared with those of the window.  All steps are
-DataFrame operations.
+the words of the document are compared with those of the window.  Where they
+agree but for a few words, the window has a proximity match: the passage may have
+been edited.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import os
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.workspace import join_bounded, materialize
@@ -21,6 +22,8 @@ from tracklake.workspace import join_bounded, materialize
 WINDOW = 13
 #: Terms of a window that the index is asked for.
 RARE_TERMS = 2
+#: Words that may have come or gone between the rare terms of a proximity match.
+SLACK = 2
 
 
 def word_list(text: str) -> Column:
@@ -59,27 +62,26 @@ def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return materialize(join_bounded(words, terms.select("term").distinct(), "term").select("term", "doc_id", "position"))
 
 
-def near_matches(index: DataFrame, rarest: DataFrame, within: int) -> DataFrame:
-    """(doc_id, phrase) where all rare terms of a window lie in a stretch of ``within`` words, in any order.
+def near_matches(begins: DataFrame, wanted: DataFrame, slack: int) -> DataFrame:
+    """(doc_id, phrase) where all rare terms of a window lie as in the window, give or take ``slack`` words.
 
-    Stretches that overlap by half are looked at, so terms up to ``within`` / 2
-    words apart are always found, and none further apart than ``within``.
+    ``begins`` has a row for each place where a rare term (``place`` in its
+    window) would let the window ``start``; ``wanted`` the number of rare terms
+    of each phrase.
     """
-    half = max(1, within // 2)
-    wanted = rarest.groupBy("phrase").agg(F.countDistinct("term").alias("wanted"))
-    found = index.join(rarest.select("phrase", "term").distinct(), "term")
-    stretch = F.explode(F.array(F.floor(F.col("position") / half), F.floor(F.col("position") / half) - 1))
-    together = found.withColumn("stretch", stretch).groupBy("doc_id", "phrase", "stretch").agg(F.countDistinct("term").alias("n"))
-    return together.join(wanted, "phrase").filter("n = wanted").select("doc_id", "phrase").distinct()
+    ahead = Window.partitionBy("doc_id", "phrase").orderBy("start").rangeBetween(0, slack)
+    met = begins.select("doc_id", "phrase", F.size(F.collect_set("place").over(ahead)).alias("n"))
+    return join_bounded(met, wanted, "phrase").filter("n = wanted").select("doc_id", "phrase").distinct()
 
 
-def contamination(docs: DataFrame, tests: DataFrame) -> DataFrame:
+def contamination(docs: DataFrame, tests: DataFrame, slack: int | None = None) -> DataFrame:
     """What each row of ``docs`` has of the benchmark texts.
 
     ``n_words``; ``n_hit``, words inside a window's occurrence; ``item_ids``,
     the texts with an occurring window, sorted as strings; ``contaminated``,
-    whether at least a twentieth of the words is hit.  A null text has no
-    words.  Rows of one id are judged each by its own text; a row without an
+    whether at least a twentieth of the words is hit.  With ``slack``, also
+    ``near_item_ids``: texts with a proximity match, exact ones included (see
+    ``near_matches``); they are no verdict.  A null text has no words.  Rows of one id are judged each by its own text; a row without an
     id is not searched and has no hits.
     """
     docs = docs.select("doc_id", "text")
@@ -91,21 +93,28 @@ def contamination(docs: DataFrame, tests: DataFrame) -> DataFrame:
     agreed = begins.filter("start >= 0").distinct().groupBy("doc_id", "start", "phrase").agg(F.count("*").alias("n"))
     places = join_bounded(join_bounded(agreed, wanted, "phrase").filter("n = wanted"), windows, "phrase")
     asked = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "terms", "items")).alias("asked"))
+    also = []
+    if slack is not None:
+        near = join_bounded(near_matches(begins, wanted, slack), windows.select("phrase", F.explode("items").alias("item")), "phrase")
+        near = near.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("near_item_ids"))
+        asked = asked.join(near, "doc_id", "full")
+        also = [F.coalesce("near_item_ids", F.array().cast("array<string>")).alias("near_item_ids")]
 
     found = join_bounded(docs, asked, "doc_id", "left", max_rows=500_000).withColumn("words", word_list("text"))
     same = F.filter("asked", lambda a: F.slice("words", a["start"] + 1, F.size(a["terms"])) == a["terms"])
-    found = found.select("doc_id", F.size("words").cast("long").alias("n_words"), F.coalesce(same, F.array().cast("array<struct<start:int,terms:array<string>,items:array<bigint>>>")).alias("found"))
+    found = found.select("doc_id", F.size("words").cast("long").alias("n_words"), F.coalesce(same, F.array().cast("array<struct<start:int,terms:array<string>,items:array<bigint>>>")).alias("found"), *also)
     hit = F.array_distinct(F.flatten(F.transform("found", lambda a: F.sequence(a["start"], a["start"] + F.size(a["terms"]) - 1))))
     items = F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda a: F.transform(a["items"], lambda i: i.cast("string"))))))
-    counted = found.select("doc_id", "n_words", F.size(hit).cast("long").alias("n_hit"), items.alias("item_ids"))
+    counted = found.select("doc_id", "n_words", F.size(hit).cast("long").alias("n_hit"), items.alias("item_ids"), *(["near_item_ids"] if also else []))
     return counted.withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
 
 
 def document_contamination(spark: SparkSession, data_folder: str) -> DataFrame:
-    """How much of each document comes from the benchmark, and from which of its texts."""
+    """How much of each document comes from the benchmark, from which of its texts, and how many it may have edited."""
     tables = [spark.read.parquet(os.path.join(data_folder, f"{name}.parquet")) for name in ("documents", "benchmark")]
-    found = contamination(*tables)
+    found = contamination(*tables, slack=SLACK)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated",
+        F.size("near_item_ids").cast("long").alias("n_near_items"),
     )

@@ -1,9 +1,11 @@
 """Quality rules: plain text measures, and how much a text reads like trusted ones.
 
-The second rule compares two multinomials over hashed words: one of trusted
-texts (labelled good and not toxic) and one of the whole corpus.  Words that
-the corpus has clearly more often than the trusted texts count against a text,
-by the logarithm of the ratio, and the sum is divided by the text's length.
+The second rule compares two multinomials over hashed n-grams, single words and
+pairs of neighbours: one of trusted texts (labelled good and not toxic) and one
+of the whole corpus.  What the trusted texts have more often than the corpus
+counts for a text, what they have less often against it, each by the logarithm
+of the ratio.  The sum is divided by the number of n-grams.  Differences that
+may be chance count nothing.
 Texts below a threshold are rejected.  The threshold is the one that best
 tells labelled toxic texts from trusted ones that took no part in the counts.
 """
@@ -22,10 +24,10 @@ from tracklake.llm.words import LOWER_CASE, Texts, mix, over_texts, per_text, te
 
 #: Labelled texts used at most: the trusted counts and the threshold are fitted on this sample.
 LABELLED_ROWS = 40_000
-#: Hashed words fall into 2**BUCKET_BITS buckets, so the model has a fixed size.
+#: Hashed n-grams fall into 2**BUCKET_BITS buckets, so the model has a fixed size.
 BUCKET_BITS = 20
-#: A bucket counts if its trusted count is off the expected one by so many standard deviations.
-SURE = 3.0
+#: A bucket counts if the log-likelihood ratio statistic of its two counts is above this: by chance, one in 2000 is.
+SURE = 12.0
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 NOT_LETTERS = np.array([not (chr(b).isalnum() or b >= 128) for b in range(256)])
@@ -33,24 +35,27 @@ NOT_LETTERS = np.array([not (chr(b).isalnum() or b >= 128) for b in range(256)])
 
 @dataclass
 class QualityModel:
-    """Log ratios by bucket (zero or less) and the least score of a kept text."""
+    """Log ratios by bucket and the least score of a kept text."""
 
     ratios: np.ndarray
     threshold: float
 
 
-def _hashed_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket and text of every word: as written, and again as its lower-case letters and digits."""
+def _hashed_ngrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket and text of every word as written, and of single words and pairs of their lower-case letters and digits."""
     shift = np.uint64(64 - BUCKET_BITS)
     plain = Texts(texts.data, texts.at, NOT_LETTERS, LOWER_CASE)
     _, written, text = texts.windows(1)
-    _, spoken, text2 = plain.windows(1)
-    buckets = np.concatenate([written >> shift, mix(spoken + np.uint64(1)) >> shift])
-    return buckets.astype(np.int64), np.concatenate([text, text2])
+    buckets, owners = [written >> shift], [text]
+    for size in (1, 2):
+        _, spoken, text = plain.windows(size)
+        buckets.append(mix(spoken + np.uint64(size)) >> shift)
+        owners.append(text)
+    return np.concatenate(buckets).astype(np.int64), np.concatenate(owners)
 
 
 def _scores(texts: Texts, ratios: np.ndarray) -> np.ndarray:
-    buckets, text = _hashed_words(texts)
+    buckets, text = _hashed_ngrams(texts)
     n = np.bincount(text, minlength=len(texts))
     return np.bincount(text, ratios[buckets], len(texts)) / np.maximum(n, 1)
 
@@ -85,7 +90,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLE
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id``,
     ``quality`` and ``toxic``.  The corpus counts cover all texts.  Four fifths
     of the trusted sample are counted, the rest serves for the threshold.
-    Without trusted texts no word counts against a text, so all are kept.
+    Without trusted texts there is no threshold, so all are kept.
     """
     ids, trusted, toxic = _labelled_sample(labels, labelled_rows)
     held_out = mix(ids.astype(np.uint64)) % np.uint64(5) == 0
@@ -97,7 +102,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLE
         for batch in batches:
             among = _found(batch.column(0), counted)
             for start, stop, data, at in text_groups(batch.column(1)):
-                buckets, text = _hashed_words(Texts(data, at))
+                buckets, text = _hashed_ngrams(Texts(data, at))
                 every += np.bincount(buckets, minlength=len(every))
                 if among[start:stop].any():
                     good += np.bincount(buckets[among[start:stop][text]], minlength=len(good))
@@ -115,7 +120,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLE
     every, good = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
     every[sums["bucket"]], good[sums["bucket"]] = sums["every"].to_numpy(), sums["good"].to_numpy()
     expected = every * (good.sum() / max(every.sum(), 1))
-    sure = expected - good > SURE * np.sqrt(expected + 1)
+    sure = 2 * (good * np.log(np.maximum(good, 1) / np.maximum(expected, 1e-9)) - good + expected) > SURE
     ratios = np.where(sure, np.log((good + 1) / (expected + 1)), 0).astype(np.float32)
 
     judged = ids[toxic | held_out]
