@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tracklake.sources.api import as_page_rows, fetch_pages
+from tracklake.sources.documents import land_documents, read_raw_layer
+from tracklake.sources.reader import PageStreamReader, page_source
+from tracklake import workspace
 from tracklake.plans import normalize
 from tracklake.operators.entries import explode_items
 
@@ -53,3 +56,44 @@ def test_cycles_in_next_links_fail(spark):
     ids = spark.createDataFrame([("p1",)], "playlist_id string")
     with pytest.raises(Exception, match="cycle"):
         fetch_pages(ids, cyclic, partitions=1).collect()
+
+
+def made_up_pages(playlist_id, link):
+    """Two pages for every playlist; a function without outside names, so that other processes can run it."""
+    if link is None:
+        return {"items": [{"track": {"id": playlist_id + "-1"}}], "next": "second", "total": 2}
+    return {"items": [{"track": {"id": playlist_id + "-2"}}], "next": None, "total": 2}
+
+
+def _tracks(pages):
+    return sorted((r.playlist_id, r.page_no, r["items"][0].track.id) for r in as_page_rows(pages).collect())
+
+
+def test_pages_as_a_data_source(spark):
+    spark.dataSource.register(page_source(lambda playlist_id, link: {"items": [{"track": {"id": f"{playlist_id}-{2 if link else 1}"}}], "next": None if link else "second", "total": 2}))
+    want = [(p, n, f"{p}-{n + 1}") for p in ("a", "b", "c") for n in (0, 1)]
+    source = lambda reader: reader.format("playlist_pages").option("playlists", "a, b,,c,a").option("partitions", 2)
+    pages = source(spark.read).load()
+    assert _tracks(pages) == want
+    assert spark.read.format("playlist_pages").load().count() == 0
+
+    folder = workspace.new_folder(spark, "test-page-stream")
+    for _ in range(2):  # The second run finds nothing new in the same period.
+        stream = source(spark.readStream).option("every", 10**9).load().writeStream.format("parquet")
+        stream.option("checkpointLocation", f"{folder}/state").trigger(once=True).start(f"{folder}/pages").awaitTermination(60)
+        assert _tracks(spark.read.parquet(f"{folder}/pages")) == want
+
+
+def test_a_period_fetched_again_keeps_its_run():
+    reader = PageStreamReader(made_up_pages, {"playlists": "a,b", "every": "60"})
+    runs = [[row[:3] for part in reader.partitions({"period": 4}, {"period": 7}) for row in reader.read(part)] for _ in range(2)]
+    assert runs[0] == runs[1] and {row[2].timestamp() for row in runs[0]} == {420}
+
+
+def test_runs_of_the_same_second_are_both_landed(spark):
+    folder = workspace.new_folder(spark, "test-raw")
+    run = lambda run_id, items: spark.createDataFrame([("playlist_20240102_030405.json", run_id, items)], "snapshot string, run_id long, items_json string")
+    for made_up in (run(1, "[]"), run(2, "[null]"), run(1, "[null,null]")):
+        land_documents(made_up, folder)
+    found = sorted((r.snapshot, r.body) for r in read_raw_layer(spark, folder).collect())
+    assert found == [("playlist_20240102_030405.json", '{"run_id":%d,"items":[%s]}' % row) for row in ((1, "null,null"), (2, "null"))]

@@ -15,6 +15,7 @@ every page.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable, Iterator, Mapping
 
 import pandas as pd
@@ -29,39 +30,31 @@ PageFetcher = Callable[[str, "str | None"], Mapping]
 FETCHED = "playlist_id string, page_no int, run_started_at timestamp, fetched_at timestamp, total bigint, next string, items_json string"
 
 
-def _fetch_all(fetch: PageFetcher) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    import json
+COLUMNS = [field.split()[0] for field in FETCHED.split(", ")]
+
+
+def playlist_pages(fetch: PageFetcher, playlist_id: str, started: dt.datetime) -> Iterator[tuple]:
+    """Every page of one playlist, as rows of ``FETCHED``."""
+    link, seen, page_no = None, set(), 0
+    while True:
+        page = fetch(playlist_id, link)
+        items = page.get("items")
+        text = None if items is None else json.dumps(items, ensure_ascii=False)
+        link = page.get("next")
+        yield playlist_id, page_no, started, dt.datetime.now(dt.timezone.utc), page.get("total"), link, text
+        if not link:
+            return
+        if link in seen:
+            raise ValueError(f"page links of playlist {playlist_id} form a cycle at {link}")
+        seen.add(link)
+        page_no += 1
 
+
+def _fetch_all(fetch: PageFetcher) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for playlist_id in batch["playlist_id"]:
-                rows = []
-                link, seen = None, set()
-                started = dt.datetime.now(dt.timezone.utc)
-                while True:
-                    page = fetch(playlist_id, link)
-                    now = dt.datetime.now(dt.timezone.utc)
-                    items = page.get("items")
-                    rows.append(
-                        (
-                            playlist_id,
-                            len(rows),
-                            started,
-                            now,
-                            page.get("total"),
-                            page.get("next"),
-                            None if items is None else json.dumps(items, ensure_ascii=False),
-                        )
-                    )
-                    link = page.get("next")
-                    if not link:
-                        break
-                    if link in seen:
-                        raise ValueError(f"page links of playlist {playlist_id} form a cycle at {link}")
-                    seen.add(link)
-                yield pd.DataFrame(
-                    rows, columns=["playlist_id", "page_no", "run_started_at", "fetched_at", "total", "next", "items_json"]
-                )
+                yield pd.DataFrame(playlist_pages(fetch, playlist_id, dt.datetime.now(dt.timezone.utc)), columns=COLUMNS)
 
     return run
 
@@ -117,8 +110,6 @@ def live_pages(fetch: PageFetcher, attempts: int = 3, partitions: int | None = N
         return None
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import json
-
         for batch in batches:
             for playlist_id in batch["playlist_id"]:
                 rows, link, seen = [], None, {None}
