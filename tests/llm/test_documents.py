@@ -141,7 +141,7 @@ def test_contamination(spark, docs):
 def test_edited_passages_are_near(spark, docs):
     item = [f"w{k}" for k in range(20)]
     rest = ["w10", *[f"z{k}" for k in range(40)]]  # w10 is no rare term, so a text may lack it
-    rows = [(1, rest + item + rest), (2, rest + item[:10] + ["new"] + item[10:] + rest), (3, rest + item[:10] + ["other"] + item[11:]), (4, rest + item[::-1]), (5, rest)]
+    rows = [(1, rest + item + rest), (2, rest + item[:10] + ["new"] + item[10:] + rest), (3, rest + item[:10] + ["other"] + item[11:]), (4, rest + [w for word in item for w in (word, "far", "far", "far")]), (5, rest)]
     rows = [(i, " ".join(words)) for i, words in rows]
     tests = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
     found = {r.doc_id: r for r in contamination.contamination(docs([*rows, (6, None)]), tests, slack=2).collect()}

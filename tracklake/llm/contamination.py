@@ -69,9 +69,12 @@ def near_matches(begins: DataFrame, wanted: DataFrame, slack: int) -> DataFrame:
     window) would let the window ``start``; ``wanted`` the number of rare terms
     of each phrase.
     """
-    ahead = Window.partitionBy("doc_id", "phrase").orderBy("start").rangeBetween(0, slack)
-    met = begins.select("doc_id", "phrase", F.size(F.collect_set("place").over(ahead)).alias("n"))
-    return join_bounded(met, wanted, "phrase").filter("n = wanted").select("doc_id", "phrase").distinct()
+    # Rows are sorted by hashes of the phrases, and the places met are the bits of a number.
+    starts = begins.select("doc_id", F.xxhash64("phrase").alias("id"), "start", F.expr("shiftleft(1, place)").alias("bit"))
+    ahead = Window.partitionBy("doc_id", "id").orderBy("start").rangeBetween(0, slack)
+    met = starts.select("doc_id", "id", F.bit_count(F.bit_or("bit").over(ahead)).alias("n"))
+    phrases = wanted.select(F.xxhash64("phrase").alias("id"), "phrase", "wanted")
+    return join_bounded(met, phrases, "id").filter("n = wanted").select("doc_id", "phrase").distinct()
 
 
 def contamination(docs: DataFrame, tests: DataFrame, slack: int | None = None) -> DataFrame:
