@@ -67,6 +67,17 @@ def test_large_families_are_compared_in_blocks(docs, monkeypatch):
     assert {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs(ROWS)).collect()} == whole
 
 
+def test_long_chains_of_candidates_are_divided(spark, docs, monkeypatch):
+    whole = {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs(ROWS)).collect()}
+    monkeypatch.setattr(jaccard, "LARGE_FAMILY", 0)
+    assert {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs(ROWS)).collect()} == whole
+    # A chain of 100 texts, where only neighbours have a key in common.
+    members = spark.range(100).selectExpr("id", "id AS set_a", "id AS set_b", "10L AS n_shingles", "0L AS family")
+    agreeing = spark.range(99).selectExpr("explode(array(id, id + 1)) AS id", "id AS first", "id + 1000 AS key")
+    groups = jaccard._divided(members, agreeing).groupBy("family").count().collect()
+    assert len(groups) == 99 and {row["count"] for row in groups} == {2}
+
+
 def test_repeated_passages(docs):
     table = docs([*ROWS, (None, BASE)])
     seen, want = set(), collections.defaultdict(set)

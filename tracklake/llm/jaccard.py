@@ -6,7 +6,9 @@ two texts are candidates if their prefixes agree under all three orders of a
 set.  With 32 sets, a pair at a similarity of 0.8 is missed with a probability
 of 1e-10, one at 0.85 with 6e-14, however long the texts are.  Unrelated texts
 with a common passage hardly ever agree three times, so the candidates form
-small families.  Inside a family every text is compared exactly.
+small families.  Inside a family every text is compared exactly.  Many short
+texts can still form a long chain of candidates; such a family is compared
+only where prefixes agree.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ SETS, ORDERS = 32, 3
 #: n-grams of a family that are compared in one task; larger families are compared block by block.
 BLOCK_NGRAMS = 4_000_000
 
+#: Texts times n-grams of a family from which it may be compared by agreeing prefixes instead of as a whole.
+LARGE_FAMILY = 50_000_000
+
 _ORDERS = np.random.default_rng(7).integers(1, 2**63, SETS * ORDERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -110,11 +115,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     keys = classes.select("id", F.posexplode("keys").alias("set", "key"))
     firsts = keys.groupBy("set", "key").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    alike = keys.join(firsts, ["set", "key"]).filter("id <> first").select(F.col("id").alias("src"), F.col("first").alias("dst")).distinct()
-    alike = materialize(alike)
+    agreeing = materialize(keys.join(firsts, ["set", "key"]).select("id", "first", "key"))
+    alike = materialize(agreeing.filter("id <> first").select(F.col("id").alias("src"), F.col("first").alias("dst")).distinct())
     ends = alike.select(F.col("src").alias("id")).union(alike.select("dst")).distinct()
     families = connected_components(ends, alike).withColumnRenamed("component", "family")
-    links = materialize(_links_in_families(docs, classes.join(families, "id"), words, percent))
+    members = materialize(classes.join(families, "id").select("id", "set_a", "set_b", "n_shingles", "family"))
+    links = materialize(_links_in_families(docs, _divided(members, agreeing), words, percent))
     groups = connected_components(links.select(F.col("src").alias("id")).distinct(), links)
     named = classes.join(groups, "id", "left").select("set_a", "set_b", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     return found.join(named, ["set_a", "set_b", "n_shingles"], "left").select(
@@ -122,6 +128,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
+def _divided(members: DataFrame, agreeing: DataFrame) -> DataFrame:
+    """``members`` with each large family replaced by the groups whose prefixes agree, if these take less work."""
+    work = (F.count("*") * F.sum("n_shingles")).alias("work")
+    large = materialize(members.groupBy("family").agg(work).filter(F.col("work") > LARGE_FAMILY))
+    if large.isEmpty():
+        return members
+    parts = materialize(members.join(large, "family").join(agreeing.select("id", "key"), "id"))
+    divided = parts.groupBy("family", "key").agg(work, F.first("work").alias("whole")).groupBy("family").agg(F.sum("work").alias("work"), F.first("whole").alias("whole"))
+    divided = materialize(divided.filter("work < whole").select("family"))
+    whole = members.join(divided, "family", "left_anti").select(*members.columns)
+    return whole.union(parts.join(divided, "family", "left_semi").withColumn("family", F.col("key")).select(*members.columns))
+
+
 def _links_in_families(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """(src, dst) for every member of a family: itself, or a text that links lead to."""
     sizes = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS).cast("int").alias("blocks"))
