@@ -41,3 +41,10 @@ def test_few_wide_rows_are_not_broadcast(spark, monkeypatch):
     assert workspace.is_small(workspace.materialize(spark.range(100)))
     assert not workspace.is_small(workspace.materialize(spark.range(100)), max_rows=99)
     assert workspace.join_bounded(spark.range(200), wide, "id").count() == 100
+
+
+def test_repeated_values_count_by_their_size_in_memory(spark):
+    """Files hold a repeated value once, a broadcast holds it in every row."""
+    same = workspace.materialize(spark.range(20_000).withColumn("text", F.lit("word " * 500)))
+    assert not workspace.is_small(same)
+    assert workspace.join_bounded(spark.range(10), same, "id").count() == 10

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 # Largest size of its Parquet files; in memory it takes a few times as much.
 BROADCAST_MAX_BYTES = 64 << 20
+# Largest size of its rows as text: files of repeated values are far smaller than the rows in memory.
+BROADCAST_MAX_TEXT = 32 << 20
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -56,10 +58,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def is_small(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether a table read from files may be broadcast, by its rows and by the size of its files."""
+    """Whether a table read from files may be broadcast, by its rows, the size of its files and that of its values."""
     files = table.groupBy(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size")).count()
     rows, size = files.agg(F.sum("count"), F.sum("size")).first()
-    return (rows or 0) <= max_rows and (size or 0) <= BROADCAST_MAX_BYTES
+    if (rows or 0) > max_rows or (size or 0) > BROADCAST_MAX_BYTES:
+        return False
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_MAX_TEXT
 
 
 def join_bounded(
@@ -72,7 +76,7 @@ def join_bounded(
     """Join ``big`` with a side that is usually small, broadcasting it only when it is.
 
     ``small`` is written once to the shared folder and measured.  Within
-    ``max_rows`` and ``BROADCAST_MAX_BYTES`` it is broadcast, so ``big`` is filtered where it is read and
+    ``max_rows`` and the sizes that ``is_small`` allows it is broadcast, so ``big`` is filtered where it is read and
     never shuffled; beyond that the join is left to a shuffle join.
     """
     small = materialize(small)
