@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tracklake import workspace
+from tracklake.plans import overlap
 
 
 @pytest.mark.parametrize("max_rows", [100, 3, 0])
@@ -48,3 +49,13 @@ def test_repeated_values_count_by_their_size_in_memory(spark):
     same = workspace.materialize(spark.range(20_000).withColumn("text", F.lit("word " * 500)))
     assert not workspace.is_small(same)
     assert workspace.join_bounded(spark.range(10), same, "id").count() == 10
+
+
+def test_common_songs_alone_make_no_candidates(spark, monkeypatch):
+    sets = [(f"p{p:02}", f"own{p}-{s}") for p in range(40) for s in range(20)] + [(f"p{p:02}", f"hit{s}") for p in range(40) for s in range(3)]
+    sets += [("twin", song) for playlist, song in sets if playlist == "p07"]
+    staged, write = [], workspace.materialize
+    monkeypatch.setattr(workspace, "materialize", lambda df: staged.append(write(df)) or staged[-1])
+    found = overlap.similar_sets(spark.createDataFrame(sets, "playlist_id string, song_id string")).collect()
+    assert [tuple(row) for row in found] == [("p07", "twin", 23, 1.0)]
+    assert [df.count() for df in staged if "playlist_b" in df.columns] == [1]

@@ -9,13 +9,15 @@ likewise).  So candidate pairs are formed only through each playlist's
 *prefix* of rare songs: a song held by a large share of all playlists sits at
 the end of nearly every set and forms no pairs at all, which keeps the pair
 generation away from hot groups.  A length filter drops pairs whose sizes
-differ by more than the Jaccard bound allows, and every candidate is then
-verified by an exact intersection count, so the result is exact.
+differ by more than the Jaccard bound allows, and a count filter those that
+share too few songs in their prefixes for the rest to make up for.  Every
+candidate is then verified by an exact intersection count, so the result is
+exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake import workspace
@@ -37,21 +39,29 @@ def similar_sets(sets: DataFrame, min_shared: int = 3, min_jaccard: float = 0.1)
     sizes = sets.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("size"))
     ranked = sets.join(freq, "song_id").join(sizes, "playlist_id")
     order = Window.partitionBy("playlist_id").orderBy("freq", "song_id")
-    need = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * F.lit(min_jaccard)))
+
+    def need(size: Column) -> Column:
+        return F.greatest(F.lit(min_shared), F.ceil(size * F.lit(min_jaccard)))
+
     prefix = (
         ranked.withColumn("r", F.row_number().over(order))
-        .where(F.col("r") <= F.col("size") - need + 1)
+        .where(F.col("r") <= F.col("size") - need(F.col("size")) + 1)
         .select("playlist_id", "song_id", "size")
     )
     prefix = workspace.materialize(prefix)
     a = prefix.select(F.col("playlist_id").alias("playlist_a"), "song_id", F.col("size").alias("size_a"))
     b = prefix.select(F.col("playlist_id").alias("playlist_b"), "song_id", F.col("size").alias("size_b"))
+    # Similar sets share so many songs; the small number makes up for rounding.
+    least = F.greatest(F.lit(min_shared), F.ceil((F.col("size_a") + F.col("size_b")) * F.lit(min_jaccard / (1 + min_jaccard)) - F.lit(1e-6)))
     candidates = (
         a.join(b, "song_id")
         .where(F.col("playlist_a") < F.col("playlist_b"))
         .where(F.least("size_a", "size_b") >= F.lit(min_jaccard) * F.greatest("size_a", "size_b"))
-        .select("playlist_a", "playlist_b", "size_a", "size_b")
-        .distinct()
+        .groupBy("playlist_a", "playlist_b", "size_a", "size_b")
+        .agg(F.count(F.lit(1)).alias("met"))
+        # Shared songs beyond the prefixes all lie in the rest of one of the two sets.
+        .where(F.col("met") + need(F.greatest("size_a", "size_b")) - 1 >= least)
+        .drop("met")
     )
     candidates = workspace.materialize(candidates)
     # Verify: walk the smaller set of each candidate and look its songs up in the larger one.
