@@ -10,7 +10,7 @@ import pytest
 
 from tracklake import workspace
 from tracklake.plans import normalize
-from tracklake.sources.documents import field_profile, read_document_files, scan_documents
+from tracklake.sources.documents import field_profile, json_parts, read_document_files, scan_documents
 
 # Made up for the test: seven entries covering a full entry, a conflicting
 # duplicate, empty credits, NULL credits, a NULL track, a track without ids,
@@ -247,3 +247,11 @@ def test_field_profile_counts_every_path_and_type(spark):
         ("Extra", "string"): (1, 1, days[1], days[1]),
         ("", "number"): (1, 1, days[1], days[1]),
     }
+
+
+def test_elements_of_a_document_are_read_one_by_one():
+    text = ' { "items" : [ {"a": [1, 2]} , null ] , "x" : "]}" , "none": [ ], "o": {"b": []} } '
+    assert list(json_parts(text)) == [("items", []), ("items[]", {"a": [1.0, 2.0]}), ("items[]", None), ("x", "]}"), ("none", []), ("o", {"b": []})]
+    assert list(json_parts("{ }")) == []
+    # Made up for the test: the text breaks off, which only shows once the elements before have been read.
+    assert next(part for part in json_parts('{"items": [7, 8, ') if part[0] == "items[]") == ("items[]", 7.0)
