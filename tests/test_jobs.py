@@ -135,7 +135,10 @@ def test_json_encode_round_trip(spark, sf):
     for (run, _), p in pages.items():
         expected[run] = expected.get(run, 0) + (p.n_items or 0)
     assert set(docs) == set(expected)
-    for run, d in docs.items():
+    complete = {r.run_id for r in runs.page_chain_audit(spark, sf).collect() if r.complete}
+    assert {run for run, d in docs.items() if d.document is not None} == complete
+    for run in complete:
+        d = docs[run]
         parsed = json.loads(d.document)
         assert list(parsed) == ["items"]
         assert len(parsed["items"]) == expected[run]
