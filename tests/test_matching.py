@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import random
 from collections import Counter, defaultdict
@@ -64,3 +66,25 @@ def test_every_playlist_gets_as_many_suggestions_as_there_are(spark):
     assert len({(row.playlist_id, row.song_id) for row in found}) == len(found)
     assert all(sorted(row.rank for row in found if row.playlist_id == p) == list(range(1, n + 1)) for p, n in {"all": 2, "most": 8, "one": 10}.items())
     assert matching.suggestions(spark.createDataFrame([], "playlist_id string, song_id string")).collect() == []
+
+
+def test_songs_of_groups_are_counted_where_their_lists_meet(spark, monkeypatch):
+    monkeypatch.setattr(matching, "LARGE_GROUP", 3)
+    rng = random.Random(9)
+    lists = [(f"p{i}", rng.sample(range(30), 12), rng.sample(range(12), 3)) for i in range(30)]
+    groups = defaultdict(list)
+    for _, songs, of in lists:
+        for group in of:
+            groups[group].append(songs)
+    groups[99] = [[1, 2], [2, 3]]
+    lists += [("a", [1, 2], [99]), ("b", [2, 3], [99])]
+    sizes = spark.createDataFrame([(group, len(found)) for group, found in groups.items()], "group long, size long")
+    assert {len(found) > 3 for found in groups.values()} == {True, False}
+    found = matching._group_songs(spark.createDataFrame(lists, "playlist_id string, songs array<long>, groups array<long>"), sizes)
+    # Only large groups have their songs dealt one by one.
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        found.explain()
+    dealt = [line for line in plan.getvalue().splitlines() if "Exchange hashpartitioning" in line and "song#" in line]
+    assert len(dealt) == 1
+    got = {row["group"]: dict(zip(row["songs"], row["counts"])) for row in found.collect()}
+    assert got == {group: dict(Counter(song for songs in found for song in songs)) for group, found in groups.items()}

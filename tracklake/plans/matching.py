@@ -15,6 +15,8 @@ from tracklake.sources.tables import read_landed, read_pages
 GROUPS = 24
 #: Songs of a group that are looked at for suggestions.
 GROUP_SONGS = 200
+#: Playlists from which on the songs of a group are counted by several tasks.
+LARGE_GROUP = 10_000
 SUGGESTIONS = 10
 
 
@@ -76,6 +78,26 @@ def identify_document_playlists(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _group_songs(lists: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The most frequent songs of each group in ``sizes``, with the number of its playlists that hold them: (group, size, songs, counts).
+
+    Whole song lists are dealt to the groups and counted where they meet.  Only
+    the songs of large groups are dealt one by one, so none fills a single task.
+    """
+    dealt = lists.select("songs", F.explode("groups").alias("group"))
+    large = F.col("size") > LARGE_GROUP
+
+    def most_frequent(found: DataFrame) -> DataFrame:
+        counted = found.select("group", "size", F.explode("songs").alias("song")).groupBy("group", "size", "song").agg(F.count(F.lit(1)).cast("int").alias("n"))
+        best = Window.partitionBy("group").orderBy(F.col("n").desc(), "song")
+        first = counted.withColumn("place", F.row_number().over(best)).where(F.col("place") <= GROUP_SONGS)
+        return first.groupBy("group", "size").agg(F.collect_list("song").alias("songs"), F.collect_list("n").alias("counts"))
+
+    # A merge join leaves each group in one partition, where its songs are counted without another shuffle.
+    together = most_frequent(dealt.join(sizes.where(~large).hint("merge"), "group"))
+    return together.unionByName(most_frequent(dealt.join(F.broadcast(sizes.where(large)), "group")))
+
+
 def suggestions(held: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     """Songs that like playlists hold and a playlist lacks: (playlist_id, rank, song_id, score).
 
@@ -86,21 +108,27 @@ def suggestions(held: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     to offer gets the most widespread songs, so each one gets ``count`` songs if
     there are as many that it lacks.
     """
-    smallest = [F.min(F.struct(F.xxhash64("song_id", F.lit(g)).alias("hash"), "song_id"))["song_id"].alias(f"g{g}") for g in range(GROUPS)]
-    mins = held.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("n_songs"), *smallest)
-    mins = workspace.materialize(mins)
-    members = mins.select("playlist_id", F.posexplode(F.array(*[f"g{g}" for g in range(GROUPS)])).alias("grouping", "leader"))
-    group = ["grouping", "leader"]
-    sizes = members.groupBy(*group).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    counted = held.join(members, "playlist_id").groupBy(*group, "song_id").agg(F.count(F.lit(1)).alias("n"))
-    best = Window.partitionBy(*group).orderBy(F.col("n").desc(), "song_id")
-    offers = counted.join(sizes, group).withColumn("place", F.row_number().over(best)).where(F.col("place") <= GROUP_SONGS)
-    scored = members.join(offers, group).groupBy("playlist_id", "song_id").agg(F.sum(F.col("n") / F.col("size")).alias("score"))
-    top = Window.partitionBy("playlist_id").orderBy(F.col("score").desc(), "song_id")
-    ranked = scored.join(held, ["playlist_id", "song_id"], "left_anti").withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= count)
-    ranked = workspace.materialize(ranked)
-
-    short = mins.join(ranked.groupBy("playlist_id").count(), "playlist_id", "left").where(F.coalesce("count", F.lit(0)) < count)
+    # Numbers in the order of the ids are compared alike and take far less room in the shuffles.
+    songs = workspace.materialize(held.select("song_id").distinct().orderBy("song_id").withColumn("song", F.monotonically_increasing_id()))
+    smallest = [F.min(F.struct(F.xxhash64("song_id", F.lit(g)).alias("hash"), "song"))["song"] * GROUPS + g for g in range(GROUPS)]
+    lists = held.join(songs, "song_id").groupBy("playlist_id").agg(
+        F.count(F.lit(1)).alias("n_songs"), F.collect_list("song").alias("songs"), F.array(*smallest).alias("groups")
+    )
+    lists = workspace.materialize(lists)
+    members = lists.select("playlist_id", F.explode("groups").alias("group"))
+    sizes = workspace.materialize(members.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
+    offers = members.join(_group_songs(lists, sizes), "group").select("playlist_id", "songs", "counts", "size")
+    # A playlist's own songs count 0, which tells them from those on offer.
+    own = lists.select("playlist_id", "songs", F.array_repeat(F.lit(0), F.size("songs")).alias("counts"), F.lit(1).cast("long").alias("size"))
+    offers = offers.unionByName(own).repartition("playlist_id").select("playlist_id", "size", F.inline(F.arrays_zip("songs", "counts")).alias("song", "n"))
+    # Rounded, as the order of adding must not part equal scores.
+    score = F.round(F.sum(F.col("n") / F.col("size")), 12).alias("score")
+    scored = offers.groupBy("playlist_id", "song").agg(score, F.min("n").alias("least")).where("least > 0")
+    best = Window.partitionBy("playlist_id").orderBy(F.col("score").desc(), "song")
+    ranked = workspace.materialize(scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count))
+    ranked = workspace.materialize(ranked.join(songs, "song").select("playlist_id", "song_id", "score", "rank"))
+
+    short = lists.join(ranked.groupBy("playlist_id").count(), "playlist_id", "left").where(F.coalesce("count", F.lit(0)) < count)
     short = workspace.materialize(short.select("playlist_id", "n_songs"))
     most = short.agg(F.max("n_songs")).first()[0]
     if most is None:
@@ -112,6 +140,7 @@ def suggestions(held: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     fill = fill.select("playlist_id", "song_id", (-F.col("place")).cast("double").alias("score"))
     fill = fill.join(held, ["playlist_id", "song_id"], "left_anti").join(ranked, ["playlist_id", "song_id"], "left_anti")
     every = ranked.select("playlist_id", "song_id", "score").unionByName(fill)
+    top = Window.partitionBy("playlist_id").orderBy(F.col("score").desc(), "song_id")
     return every.withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= count).select("playlist_id", "rank", "song_id", "score")
 
 
