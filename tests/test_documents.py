@@ -10,7 +10,8 @@ import pytest
 
 from tracklake import workspace
 from tracklake.plans import normalize
-from tracklake.sources.documents import field_profile, json_parts, read_document_files, scan_documents
+from tracklake.sources import documents
+from tracklake.sources.documents import field_profile, json_parts, read_document_files, read_each, scan_documents, write_each
 
 # Made up for the test: seven entries covering a full entry, a conflicting
 # duplicate, empty credits, NULL credits, a NULL track, a track without ids,
@@ -255,3 +256,21 @@ def test_elements_of_a_document_are_read_one_by_one():
     assert list(json_parts("{ }")) == []
     # Made up for the test: the text breaks off, which only shows once the elements before have been read.
     assert next(part for part in json_parts('{"items": [7, 8, ') if part[0] == "items[]") == ("items[]", 7.0)
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_each_document_has_a_file_of_its_own(spark, tmp_path, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(documents, "_changed_at", lambda folder: None)
+    # Made-up documents, the names of some with characters that folders can't have.
+    first = [("a:b%/c d", 1, '{"items":["Canção"]}'), ("a:b%/c d", 2, "{}"), (None, 3, '{"items":[]} ')]
+    second = [("x", 4, "{}")]
+    for number, made_up in enumerate((first, second, first)):
+        lines = spark.createDataFrame(made_up, "name string, run_id long, value string")
+        write_each(lines, f"file://{tmp_path}/raw", ["name", "run_id"], "overwrite" if number else "errorifexists")
+        found = read_each(spark, str(tmp_path / "raw"), "name string, run_id long").collect()
+        assert {(r.name, r.run_id, r.value) for r in found} == set(made_up) and len({r.path for r in found}) == len(found) == len(made_up)
+        assert (tmp_path / "raw/_SUCCESS").exists()
+    # On a mounted disk nothing else is created for a document, as creating files takes most of the time.
+    if mounted:
+        assert sum(path.is_file() for path in (tmp_path / "raw").rglob("*")) == len(first) + 1
