@@ -4,6 +4,7 @@ raw layer, and load, resume and incremental runs against one-shot runs."""
 
 from __future__ import annotations
 
+import datetime
 import json
 import math
 import os
@@ -166,6 +167,38 @@ def test_fetch_and_land_round_trip(spark, sf):
         assert r.snapshot.startswith("playlist_") and r.snapshot.endswith(".json")
 
 
+def test_landed_runs_resolve_their_pages_once(spark, sf, monkeypatch):
+    found = []
+    monkeypatch.setattr(runs.documents, "land_documents", lambda landed, root, monthly: found.append(landed))
+    runs.fetch_and_land(spark, sf, workspace.new_folder(spark, "test_land"), report=False)
+    # Which pages to take is known by then, so the table is only read for their items.
+    assert found[0]._jdf.queryExecution().executedPlan().toString().count("playlist_pages.parquet") == 1
+
+
+def test_odd_pages_are_landed_or_reported(spark, tmp_path):
+    at = lambda second: datetime.datetime(2024, 1, 1, 0, 0, second)
+    item = lambda song: {"track": {"id": song}}
+    # Made-up pages: (page_uid, run_id, playlist_id, page_no, fetched_at, total, next, items).
+    pages = [
+        (1, 1, "p", 0, at(1), 1, None, None),
+        (2, 1, "p", 0, at(3), 1, None, [item("late")]),
+        (3, 1, "p", 0, at(2), 1, None, [item("kept"), item("kept"), None]),
+        (4, 2, "p", 0, at(4), 0, None, []),
+        (5, 3, "p", 0, at(5), 150, None, [item("alone")]),
+        (6, 4, "p", 0, at(6), 1, None, None),
+        (7, None, "p", 0, at(7), 1, None, [item("x")]),
+        (8, 5, None, 0, at(8), 1, None, [item("x")]),
+        (9, 6, "q", 0, at(9), 1, None, [item("x")]),
+    ]
+    spark.createDataFrame(pages, model.PAGES).write.parquet(str(tmp_path / "playlist_pages.parquet"))
+    links = [("https://x/p", None, None), ("https://x/p?again", None, None), (None, None, None)]
+    spark.createDataFrame(links, model.LINK_REQUESTS).write.parquet(str(tmp_path / "playlist_links.parquet"))
+    landed, failed = runs.fetch_and_land(spark, str(tmp_path), workspace.new_folder(spark, "test_land"))
+    songs = {r.run_id: (r.snapshot[-8:-5], [i and i["track"]["id"] for i in json.loads(r.items_json)]) for r in landed.collect()}
+    assert songs == {1: ("002", ["kept", "kept", None]), 2: ("004", [])}
+    assert sorted(failed.collect()) == [(3, "p", 2, 1), (4, "p", 1, 1)]
+
+
 def test_runs_landed_for_loading_share_files(spark, sf):
     folder = workspace.new_folder(spark, "test_land")
     landed, _ = runs.fetch_and_land(spark, sf, f"{folder}/each")

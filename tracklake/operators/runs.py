@@ -83,12 +83,15 @@ def resolve_pages(copies: DataFrame) -> DataFrame:
     )
 
 
-def run_audit(resolved: DataFrame) -> DataFrame:
+def run_audit(resolved: DataFrame, with_pages: bool = False) -> DataFrame:
     """One row per run: expected pages, missing or unreadable pages, retried rows,
     broken next links, completeness, first fetch time and item count.
 
     ``resolved`` is partitioned by run (``resolve_pages``), so the run-wide
-    total and the per-run aggregate run where the pages already are.
+    total and the per-run aggregate run where the pages already are.  With
+    ``with_pages`` a run also has ``page_uids``, its readable chosen pages, and
+    ``fetched_at``, when the first of them was fetched, so a job that goes on
+    to read the pages needn't resolve them again.
     """
     run = Window.partitionBy("run_id")
     total = F.coalesce(F.max("max_total").over(run), F.lit(0))
@@ -96,6 +99,8 @@ def run_audit(resolved: DataFrame) -> DataFrame:
     in_chain = (F.col("page_no") >= 0) & (F.col("page_no") < F.col("expected_pages"))
     last_no = F.col("expected_pages") - 1
     bad_next = (F.col("is_last") & (F.col("page_no") < last_no)) | (~F.col("is_last") & (F.col("page_no") == last_no))
+    readable = lambda column: F.when(F.col("readable"), F.col(column))
+    chosen = [F.min(readable("chosen_fetched_at")).alias("fetched_at"), F.collect_list(readable("page_uid")).alias("page_uids")] if with_pages else []
     runs = pages.groupBy("run_id").agg(
         F.max("playlist_id").alias("playlist_id"),
         F.max("expected_pages").alias("expected_pages"),
@@ -103,7 +108,8 @@ def run_audit(resolved: DataFrame) -> DataFrame:
         (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("retried_rows"),
         F.count_if(bad_next).cast("bigint").alias("bad_next"),
         F.min("first_fetched_at").alias("first_fetched_at"),
-        F.coalesce(F.sum(F.when(F.col("readable"), F.col("n_items"))), F.lit(0)).cast("bigint").alias("n_items"),
+        F.coalesce(F.sum(readable("n_items")), F.lit(0)).cast("bigint").alias("n_items"),
+        *chosen,
     )
     return runs.select(
         "run_id",
@@ -115,6 +121,7 @@ def run_audit(resolved: DataFrame) -> DataFrame:
         (F.col("expected_pages") == F.col("present")).alias("complete"),
         "first_fetched_at",
         "n_items",
+        *(["fetched_at", "page_uids"] if with_pages else []),
     )
 
 
