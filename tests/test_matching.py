@@ -6,6 +6,7 @@ import contextlib
 import io
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 from tracklake.plans import matching
@@ -29,6 +30,22 @@ def test_best_matches_equal_a_comparison_of_all_pairs(spark):
     assert got == {key: match for key, own in sets.items() if (match := best(own, others))}
 
 
+def test_members_counted_for_a_candidate_are_not_compared_again(spark):
+    sets = spark.createDataFrame([(1, "a"), (1, "b"), (1, "c")], "id long, member string")
+    others = spark.createDataFrame([("p", "a"), ("p", "b"), ("q", "a"), ("q", "c"), ("q", "b")], "id string, member string")
+    found = matching.best_matches(sets, others)
+    assert found.collect() == [(1, "q", 3, 1.0)]
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        found.explain()
+    assert re.search(r"place#\d+ > upto#\d+", plan.getvalue())
+
+
+def test_rows_without_an_id_match_nothing(spark):
+    sets = spark.createDataFrame([(1, "a"), (1, "b"), (None, "a"), (2, "c")], "id long, member string")
+    others = spark.createDataFrame([("p", "a"), (None, "a"), (None, "c"), ("q", "d")], "id string, member string")
+    assert matching.best_matches(sets, others).collect() == [(1, "p", 1, 0.5)]
+
+
 def test_documents_without_songs_match_nothing(spark, data_dir):
     for folder in ("sf0.01", "odd"):
         root = os.path.join(data_dir, folder)

@@ -29,7 +29,8 @@ def best_matches(sets: DataFrame, others: DataFrame) -> DataFrame:
     A set's rarest member gives it a first match.  Any better one must share
     more members than that match allows to miss, so it shares one of the rarest
     members, up to a number that follows from the first match; only these are
-    looked up.
+    looked up.  That also counts how many of them a candidate shares, so only
+    the set's further members are left to compare with it.
     """
     others = others.select(F.col("id").alias("other"), "member")
     rarity = others.groupBy("member").agg(F.count(F.lit(1)).alias("held"))
@@ -41,8 +42,10 @@ def best_matches(sets: DataFrame, others: DataFrame) -> DataFrame:
     ranked = workspace.materialize(ranked)
 
     def compared(pairs: DataFrame) -> DataFrame:
-        """Exact similarity of (id, other) pairs."""
-        shared = pairs.join(ranked.select("id", "member", "size"), "id").join(others, ["other", "member"]).groupBy("id", "other", "size").agg(F.count(F.lit(1)).alias("n_shared"))
+        """Exact similarity of (id, other) pairs that are known to share ``met`` of the set's first ``upto`` members."""
+        further = ranked.select(F.col("id").alias("of"), "member", "place")
+        left = pairs.join(further, (F.col("id") == F.col("of")) & (F.col("place") > F.col("upto")), "left")
+        shared = left.join(others.withColumn("both", F.lit(True)), ["other", "member"], "left").groupBy("id", "other", "size").agg((F.max("met") + F.count("both")).alias("n_shared"))
         union = F.col("size") + F.col("other_size") - F.col("n_shared")
         return shared.join(sizes, "other").select("id", "other", "size", "n_shared", union.alias("n_union"), (F.col("n_shared") / union).alias("jaccard"))
 
@@ -50,16 +53,18 @@ def best_matches(sets: DataFrame, others: DataFrame) -> DataFrame:
         rank = F.min(F.struct((-F.col("jaccard")).alias("j"), "other", "n_shared", "n_union", "size"))
         return found.groupBy("id").agg(rank.alias("b")).select("id", "b.other", "b.n_shared", "b.n_union", "b.size", (-F.col("b.j")).alias("jaccard"))
 
-    rarest = ranked.where("held IS NOT NULL").groupBy("id").agg(F.min_by("member", "place").alias("member"))
-    first = workspace.materialize(best(compared(rarest.join(others, "member").select("id", "other"))))
+    rarest = ranked.where("held IS NOT NULL").groupBy("id", "size").agg(F.min_by("member", "place").alias("member"), F.min("place").alias("upto"))
+    # Not written in between, so the lookups below use the same shuffled members as these.
+    first = best(compared(rarest.join(others, "member").select("id", "other", "size", "upto", F.lit(1).alias("met"))))
     # At least as similar means at least so many shared members, so at most the others can be missing.
     least = F.ceil(F.col("size") * F.col("n_shared") / F.col("n_union") - F.lit(1e-9))
     bounds = first.select("id", "n_shared", "n_union", (F.col("size") - least + 1).alias("upto"))
-    asked = ranked.join(bounds, "id").where("held IS NOT NULL AND place <= upto").select("id", "member", "size", "n_shared", "n_union")
+    asked = ranked.join(bounds, "id").where("held IS NOT NULL AND place <= upto").select("id", "member", "size", "upto", "n_shared", "n_union")
     pairs = asked.join(others, "member").join(sizes, "other")
     # Sizes too far apart can't be as similar either.
     possible = F.least("size", "other_size") * F.col("n_union") >= F.greatest("size", "other_size") * F.col("n_shared")
-    return best(compared(pairs.where(possible).select("id", "other").distinct())).select("id", "other", "n_shared", "jaccard")
+    met = pairs.where(possible).groupBy("id", "other", "size", "upto").agg(F.count(F.lit(1)).alias("met"))
+    return best(compared(met)).select("id", "other", "n_shared", "jaccard")
 
 
 def playlist_songs(spark: SparkSession, root: str) -> DataFrame:
