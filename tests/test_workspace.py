@@ -59,3 +59,20 @@ def test_common_songs_alone_make_no_candidates(spark, monkeypatch):
     found = overlap.similar_sets(spark.createDataFrame(sets, "playlist_id string, song_id string")).collect()
     assert [tuple(row) for row in found] == [("p07", "twin", 23, 1.0)]
     assert [df.count() for df in staged if "playlist_b" in df.columns] == [1]
+
+
+def test_a_short_playlist_is_not_compared_with_a_long_one_it_hardly_meets(spark, monkeypatch):
+    short, long = [f"c{s}" for s in range(8)] + ["x1", "x2", "z1", "z2"], ["x1", "x2"] + [f"y{s:02}" for s in range(98)]
+    sets = [("short", song) for song in short] + [("long", song) for song in long]
+    # Each further song is in two playlists as well, so all are equally rare.
+    sets += [(f"only {song}", song) for song in {*short} ^ {*long}]
+    staged, write = [], workspace.materialize
+    monkeypatch.setattr(workspace, "materialize", lambda df: staged.append(write(df)) or staged[-1])
+    assert overlap.similar_sets(spark.createDataFrame(sets, "playlist_id string, song_id string")).collect() == []
+    assert [df.count() for df in staged if "playlist_b" in df.columns] == [0]
+
+
+def test_rows_without_a_playlist_or_song_make_no_pairs(spark):
+    sets = [("q", song) for song in "abc"] + [("p", song) for song in ["a", "b", "c", None]] + [(None, song) for song in "abc"]
+    found = overlap.similar_sets(spark.createDataFrame(sets, "playlist_id string, song_id string")).collect()
+    assert found == [("p", "q", 3, 0.75)]

playlist_overlap: compare numbered songs, and only those not counted yet

Symptom: playlist_overlap shuffled five times the size of its page table, mostly ids of songs and playlists as text.
Evidence: Over 0.06 GB, 117 of 326 MB went to sending all songs of the smaller playlist for each of 88,272 possible pairs, and 85 MB to the counts that these pairs came from, with both ids as text.
Fix: Songs and playlists are numbered first. Songs met when a pair is formed stay counted, so only the few after the prefix that ends first are looked up. A pair is also dropped if either playlist has too few songs left to become similar enough. Pairs are counted after their shuffle, as counting before it hardly shrank them and filled memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 768 -> 484 s, shuffle 6.39 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.56 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3056 -> 1428 s, shuffle 40.63 -> 9.57 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 3.81 GB, longest task 45 -> 15 s, peak JVM execution memory of a task 772 -> 504 MB; with hot keys, at 1 GB of input CPU 502 -> 399 s, shuffle 3.54 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.44 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 285 -> 235 MB.

@@ -9,10 +9,13 @@ likewise).  So candidate pairs are formed only through each playlist's
 *prefix* of rare songs: a song held by a large share of all playlists sits at
 the end of nearly every set and forms no pairs at all, which keeps the pair
 generation away from hot groups.  A length filter drops pairs whose sizes
-differ by more than the Jaccard bound allows, and a count filter those that
-share too few songs in their prefixes for the rest to make up for.  Every
-candidate is then verified by an exact intersection count, so the result is
-exact.
+differ by more than the Jaccard bound allows.
+
+Of two prefixes one ends first in the global order.  The other prefix holds all
+shared songs up to there, and these are counted when the pair is formed.  So any
+others come after them in both sets.  Pairs for which either set has too few
+songs left there are dropped.  For the rest, the few songs after the prefix that
+ends first are looked up in the other set, which gives the exact number.
 """
 
 from __future__ import annotations
@@ -35,52 +38,47 @@ def similar_sets(sets: DataFrame, min_shared: int = 3, min_jaccard: float = 0.1)
     """Pairs of sets (``playlist_id`` -> ``song_id`` members) with at least
     ``min_shared`` common members and Jaccard similarity at least ``min_jaccard``."""
     sets = workspace.materialize(sets)
-    freq = sets.groupBy("song_id").agg(F.count(F.lit(1)).alias("freq"))
-    sizes = sets.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("size"))
-    ranked = sets.join(freq, "song_id").join(sizes, "playlist_id")
-    order = Window.partitionBy("playlist_id").orderBy("freq", "song_id")
+    # Numbers take far less room in the shuffles; those of songs are in the global order.
+    songs = sets.groupBy("song_id").agg(F.count(F.lit(1)).alias("freq")).orderBy("freq", "song_id").select("song_id", F.monotonically_increasing_id().alias("song"))
+    playlists = sets.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("size")).withColumn("playlist", F.monotonically_increasing_id())
+    playlists = workspace.materialize(playlists)
 
     def need(size: Column) -> Column:
         return F.greatest(F.lit(min_shared), F.ceil(size * F.lit(min_jaccard)))
 
-    prefix = (
-        ranked.withColumn("r", F.row_number().over(order))
-        .where(F.col("r") <= F.col("size") - need(F.col("size")) + 1)
-        .select("playlist_id", "song_id", "size")
-    )
-    prefix = workspace.materialize(prefix)
-    a = prefix.select(F.col("playlist_id").alias("playlist_a"), "song_id", F.col("size").alias("size_a"))
-    b = prefix.select(F.col("playlist_id").alias("playlist_b"), "song_id", F.col("size").alias("size_b"))
+    members = Window.partitionBy("playlist_id")
+    ranked = sets.join(songs, "song_id").join(playlists, "playlist_id")
+    ranked = ranked.withColumn("place", F.row_number().over(members.orderBy("song")))
+    ranked = ranked.withColumn("in_prefix", F.col("place") <= F.col("size") - need(F.col("size")) + 1)
+    ranked = ranked.withColumn("end", F.max(F.when(F.col("in_prefix"), F.col("song"))).over(members))
+    ranked = workspace.materialize(ranked.select("playlist", "song", "size", "place", "in_prefix", "end"))
+    prefix = ranked.where("in_prefix")
+    # Of each pair, a is the one whose prefix ends first.
+    a = prefix.select(F.col("playlist").alias("playlist_a"), "song", F.col("size").alias("size_a"), F.col("end").alias("end_a"))
+    b = prefix.select(F.col("playlist").alias("playlist_b"), "song", F.col("size").alias("size_b"), F.col("end").alias("end_b"), "place")
     # Similar sets share so many songs; the small number makes up for rounding.
     least = F.greatest(F.lit(min_shared), F.ceil((F.col("size_a") + F.col("size_b")) * F.lit(min_jaccard / (1 + min_jaccard)) - F.lit(1e-6)))
     candidates = (
-        a.join(b, "song_id")
-        .where(F.col("playlist_a") < F.col("playlist_b"))
+        a.join(b, "song")
+        .where((F.col("end_a") < F.col("end_b")) | ((F.col("end_a") == F.col("end_b")) & (F.col("playlist_a") < F.col("playlist_b"))))
         .where(F.least("size_a", "size_b") >= F.lit(min_jaccard) * F.greatest("size_a", "size_b"))
+        # The songs of a pair are spread over all tasks, so counting in each of them first would only fill their memory.
+        .repartition("playlist_a", "playlist_b")
         .groupBy("playlist_a", "playlist_b", "size_a", "size_b")
-        .agg(F.count(F.lit(1)).alias("met"))
-        # Shared songs beyond the prefixes all lie in the rest of one of the two sets.
-        .where(F.col("met") + need(F.greatest("size_a", "size_b")) - 1 >= least)
-        .drop("met")
+        .agg(F.count(F.lit(1)).alias("met"), F.max("place").alias("last_place"))
+        # Further shared songs come after the prefix of a, and after the last song met in b.
+        .where(F.col("met") + F.least(need(F.col("size_a")) - 1, F.col("size_b") - F.col("last_place")) >= least)
     )
     candidates = workspace.materialize(candidates)
-    # Verify: walk the smaller set of each candidate and look its songs up in the larger one.
-    small_is_a = F.col("size_a") <= F.col("size_b")
-    walk = candidates.select(
-        "playlist_a",
-        "playlist_b",
-        "size_a",
-        "size_b",
-        F.when(small_is_a, F.col("playlist_a")).otherwise(F.col("playlist_b")).alias("small"),
-        F.when(small_is_a, F.col("playlist_b")).otherwise(F.col("playlist_a")).alias("large"),
-    )
-    members = walk.join(sets.select(F.col("playlist_id").alias("small"), "song_id"), "small")
-    shared = members.join(sets.select(F.col("playlist_id").alias("large"), "song_id"), ["large", "song_id"], "left_semi")
-    counts = shared.groupBy("playlist_a", "playlist_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("n_shared"))
+    further = candidates.join(ranked.where("NOT in_prefix").select(F.col("playlist").alias("playlist_a"), "song"), "playlist_a", "left")
+    held = ranked.select(F.col("playlist").alias("playlist_b"), "song", F.lit(True).alias("both"))
+    shared = further.join(held, ["playlist_b", "song"], "left")
+    counts = shared.groupBy("playlist_a", "playlist_b", "size_a", "size_b").agg((F.max("met") + F.count("both")).alias("n_shared"))
     jaccard = F.col("n_shared") / (F.col("size_a") + F.col("size_b") - F.col("n_shared"))
-    return counts.select("playlist_a", "playlist_b", "n_shared", jaccard.cast("double").alias("jaccard")).where(
-        (F.col("n_shared") >= min_shared) & (F.col("jaccard") >= min_jaccard)
-    )
+    similar = counts.withColumn("jaccard", jaccard.cast("double")).where((F.col("n_shared") >= min_shared) & (F.col("jaccard") >= min_jaccard))
+    for side in ("a", "b"):
+        similar = similar.join(playlists.select(F.col("playlist").alias(f"playlist_{side}"), F.col("playlist_id").alias(side)), f"playlist_{side}")
+    return similar.select(F.least("a", "b").alias("playlist_a"), F.greatest("a", "b").alias("playlist_b"), "n_shared", "jaccard")
 
 
 def playlist_overlap(spark: SparkSession, root: str) -> DataFrame:
